@@ -1,10 +1,21 @@
-"""Exact positions within groups that may be very large.
+"""Exact places within groups that may be very large.
 
 ``row_number()`` over a window sorts each group inside one task, so a single
-very large group (a race holding a third of all entrants) becomes one task.
-``group_positions`` gives the same numbers from a global, range-partitioned
-sort instead: Spark samples the sort key, so a hot group is spread over many
-partitions, and only a small per-partition count table is combined afterwards.
+very large group (a race holding a third of all entrants) would become one
+task.  ``places_by_score`` gives the same numbers while bounding the rows any
+one task sorts:
+
+1. Rows are cut into cells ``(group, score, id bucket)``; a bucket is a range of
+   ``bucket_width`` consecutive ids, so a cell never holds more than that many
+   rows of a group in which ids are unique.
+2. A histogram counts the rows per cell.  It has one row per distinct score and
+   bucket of a group, far fewer than the rows themselves, and a running sum
+   over it, in the group's order (score descending, bucket ascending), gives
+   the number of rows ranked before each cell.
+3. Each row's place is that offset plus its ``row_number`` inside its cell.
+
+Every step is an aggregate, a window over bounded partitions or an equi-join,
+so the plan stays deterministic when tasks are recomputed.
 """
 
 from __future__ import annotations
@@ -12,39 +23,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PARTITION_SHIFT = 33  # monotonically_increasing_id() puts the partition id above bit 33
+DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
-def group_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
-                    name: str = "position") -> DataFrame:
-    """Add ``name``: 1-based position of each row within its group by ``order_cols``.
+def places_by_score(df: DataFrame, group_cols: list[str], score: str, id_col: str,
+                    name: str = "rank", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``name``: 1-based place within ``group_cols`` by ``score`` descending, then
+    ``id_col`` ascending; no shared places.
 
-    Equal to ``row_number().over(partitionBy(group_cols).orderBy(order_cols))``
-    when ``order_cols`` order the rows of a group totally (end them with a unique
-    key); the result is then deterministic, also when tasks are recomputed.
+    Equal to ``row_number().over(partitionBy(group_cols).orderBy(score desc, id))``
+    when ``id_col`` is unique within a group and neither column is null.
     """
-    sort_keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange, so every reader of it sees the same partition numbers.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_idx", F.monotonically_increasing_id()
-                               - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT)))
-    # One row per partition and group touching it: at most partitions + groups rows.
-    spans = (sorted_rows.groupBy("_pid", *group_cols)
-             .agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = sorted_rows.join(spans.drop("_n"), ["_pid", *group_cols], "inner")
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1)
-                              .cast("int"))
-            .drop("_pid", "_idx", "_first", "_offset"))
+    bucket = F.floor(F.col(id_col) / F.lit(bucket_width)).cast("long")
+    cells = df.withColumn("_bucket", bucket)
+    cell_keys = [*group_cols, score, "_bucket"]
+    histogram = cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group_cols)
+              .orderBy(F.col(score).desc(), F.col("_bucket").asc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = histogram.select(*cell_keys,
+                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*cell_keys).orderBy(F.col(id_col).asc())
+    placed = cells.join(offsets, cell_keys, "inner")
+    return (placed.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
+            .drop("_bucket", "_offset"))
 
 
 def window_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                      name: str = "position") -> DataFrame:
-    """The plain window form of ``group_positions``, for small groups."""
+    """1-based ``row_number`` within ``group_cols``; for groups of bounded size."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(name, F.row_number().over(w))

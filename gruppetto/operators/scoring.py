@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gruppetto.operators.ranking import group_positions
+from gruppetto.operators.ranking import places_by_score
 
 RACE = ["event_id", "event_year"]
 STANDINGS = ["gc", "points", "kom", "youth"]
@@ -142,8 +142,8 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
 
     One row per race, entrant and ridden stage: the stage's points (0 when no
     pick scored), the running total in stage order and the place by running
-    total, ties to the lower id.  Places come from a range-partitioned sort, so
-    a race holding most entrants is still spread over many tasks.
+    total, ties to the lower id.  Places come from ``places_by_score``, so a race
+    holding most entrants is still spread over many tasks.
     """
     totals = entrant_stage_totals(picks, ledger, calendar).select(
         *RACE, "stage_id", "id", "stage_points")
@@ -155,8 +155,7 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
     running = Window.partitionBy(*RACE, "id").orderBy("stage").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     grid = grid.withColumn("cumulative_points", F.sum("stage_points").over(running).cast("long"))
-    ranked = group_positions(grid, RACE + ["stage_id"],
-                             [F.col("cumulative_points").desc(), F.col("id").asc()], "rank")
+    ranked = places_by_score(grid, RACE + ["stage_id"], "cumulative_points", "id", "rank")
     return ranked.select(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam",
                          "stage_points", "cumulative_points", "rank")
 
