@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -64,7 +64,18 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 4) if isinstance(x, float) else x))
+                 for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, con, sql: str) -> None:
@@ -74,7 +85,9 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     s_sorted = sorted(s_rows, key=_key)
     d_sorted = sorted(d_rows, key=_key)
-    if s_sorted != d_sorted:
+    same = len(s_sorted) == len(d_sorted) and all(
+        _close(a, b) for a, b in zip(s_sorted, d_sorted))
+    if not same:
         only_s = [r for r in s_sorted if r not in set(d_sorted)][:5]
         only_d = [r for r in d_sorted if r not in set(s_sorted)][:5]
         raise AssertionError(
