@@ -24,6 +24,8 @@ from gruppetto.functions.numbers import (
     decimal_comma,
     first_digits,
     number_after,
+    numeric_text_to_double,
+    plain_number_text,
     rank_number,
     text_to_double,
 )
@@ -45,6 +47,8 @@ __all__ = [
     "is_iso_instant",
     "map_code",
     "number_after",
+    "numeric_text_to_double",
+    "plain_number_text",
     "rank_number",
     "shard_to_date",
     "text_to_double",

@@ -35,7 +35,7 @@ def iso_instant(col: Column | str) -> Column:
 
 def day_month_name_year(col: Column | str) -> Column:
     """Date of text such as ``17 July 2025`` (English month names), else null."""
-    return F.try_to_date(_col(col), F.lit("d MMMM yyyy"))
+    return F.try_to_date(_col(col), "d MMMM yyyy")
 
 
 def day_month_in_year(col: Column | str, year: Column | str) -> Column:
@@ -46,7 +46,7 @@ def day_month_in_year(col: Column | str, year: Column | str) -> Column:
     day = F.split(c, "/").getItem(0).try_cast("int")
     month = F.split(c, "/").getItem(1).try_cast("int")
     return F.when(ok, F.try_to_date(F.format_string("%04d-%02d-%02d", y, month, day),
-                                    F.lit("yyyy-MM-dd")))
+                                    "yyyy-MM-dd"))
 
 
 def years_before(col: Column | str, n: int) -> Column:
@@ -61,4 +61,4 @@ def epoch_micros_to_timestamp(col: Column | str) -> Column:
 
 def shard_to_date(col: Column | str) -> Column:
     """Date of a ``yyyyMMdd`` shard name, null when it does not parse."""
-    return F.try_to_date(_col(col), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(col), "yyyyMMdd")

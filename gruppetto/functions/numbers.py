@@ -52,3 +52,29 @@ def decimal_comma(col: Column | str) -> Column:
     t = trim_all(_col(col))
     return F.when(t.rlike(r"^[+-]?[0-9]*([.,][0-9]+)?$") & (F.length(t) > 0),
                   F.translate(t, ",", ".").try_cast("double"))
+
+
+def plain_number_text(col: Column | str) -> Column:
+    """Decimal text of a double without exponent or trailing fractional zeros.
+
+    ``730.0`` gives ``730``, ``12.5`` gives ``12.5`` and ``1.0E-5`` gives
+    ``0.00001``; NaN and infinities keep Spark's spelling.
+    """
+    c = _col(col)
+    text = c.cast("string")
+    plain = F.when(text.contains("E"),
+                   F.coalesce(c.try_cast("decimal(38,18)").cast("string"),
+                              c.try_cast("decimal(38,0)").cast("string"), text)).otherwise(text)
+    no_zeros = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
+    return F.when(c.isNotNull(), F.regexp_replace(no_zeros, r"\.$", ""))
+
+
+# Text a number reader accepts: sign, digits with an optional fraction (or a
+# bare fraction), optional exponent.
+NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def numeric_text_to_double(col: Column | str) -> Column:
+    """Double of a numeric text (exponents allowed), null when not numeric."""
+    t = trim_all(_col(col))
+    return F.when(t.rlike(NUMERIC_TEXT_PATTERN), t.try_cast("double"))

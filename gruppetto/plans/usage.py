@@ -1 +1,198 @@
-"""Placeholder."""
+"""Queries of the site-usage reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gruppetto.operators import usage
+from gruppetto.sources import read_table
+
+# Shards of the June report used when no range is given.
+DEFAULT_START = "20260601"
+DEFAULT_END = "20260630"
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "site_events")
+
+
+def event_range(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                end: str = DEFAULT_END) -> DataFrame:
+    """Events of an inclusive range of daily shards, with an event time."""
+    return usage.event_range(_events(spark, root), start, end)
+
+
+def flatten_site_events(spark: SparkSession, root: str) -> DataFrame:
+    """Page views and engagement events, one row per parameter."""
+    return usage.flatten_events(_events(spark, root))
+
+
+def pivot_event_params(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event with page_location and engagement_time_msec columns."""
+    return usage.pivot_params(usage.flatten_events(_events(spark, root)))
+
+
+def event_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement milliseconds per event, page, device and place."""
+    return usage.event_engagement(_events(spark, root))
+
+
+def page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Path and query of every page address."""
+    return usage.page_paths(_events(spark, root))
+
+
+def daily_page_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per day, event name and page."""
+    return usage.daily_page_users(usage.engagement_rows(_events(spark, root)))
+
+
+def approx_daily_page_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per day, event name and page."""
+    return usage.approx_daily_page_users(usage.engagement_rows(_events(spark, root)))
+
+
+def user_engagement_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement minutes per day, event name, page and user."""
+    return usage.user_engagement_minutes(usage.engagement_rows(_events(spark, root)))
+
+
+def city_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement per event name, city and device category."""
+    return usage.city_engagement(usage.engagement_rows(_events(spark, root)))
+
+
+def site_usage_reports(events: DataFrame, start: str, end: str) -> dict[str, DataFrame]:
+    """The three usage reports over the shards ``start`` to ``end``."""
+    rows = usage.engagement_rows(events.where(F.col("event_date").between(start, end)))
+    return {"daily_page_users": usage.daily_page_users(rows),
+            "user_engagement_minutes": usage.user_engagement_minutes(rows),
+            "city_engagement": usage.city_engagement(rows)}
+
+
+def site_usage(spark: SparkSession, root: str, start: str = "20260301",
+               end: str = "20261031") -> DataFrame:
+    """The three usage reports of a shard range as one long table.
+
+    ``report`` names the report; each report fills its own columns and leaves
+    the others null: daily users in ``user_count``, user minutes in
+    ``minutes``, city engagement in ``msec`` and ``city_mean``.
+    """
+    reports = site_usage_reports(_events(spark, root), start, end)
+    out = None
+    for name, df in reports.items():
+        tagged = df.withColumn("report", F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out.select("report", "date", "event_name", "page", "user_pseudo_id", "city",
+                      "category", "user_count", "minutes", "msec", "city_mean")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+_WIDE = ("event_date, event_time, event_timestamp, user_pseudo_id, event_name, batch_event_index, "
+         "category, mobile_brand_name, mobile_model_name, operating_system, language, "
+         "country, region, city")
+
+
+def _plain(d: str) -> str:
+    dec = f"CAST(CAST({d} AS DECIMAL(38,10)) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({dec}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+
+
+_TEXT = ("coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR), "
+         + _plain("p.value.double_value") + ")")
+_NUM_RE = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_NUM = (f"CASE WHEN p.value.string_value IS NOT NULL THEN "
+        f"CASE WHEN regexp_matches(trim(p.value.string_value), {_NUM_RE}) "
+        f"THEN CAST(trim(p.value.string_value) AS DOUBLE) END "
+        f"ELSE coalesce(CAST(p.value.int_value AS DOUBLE), p.value.double_value) END")
+
+_FLAT = f"""
+flat AS (
+    SELECT e.event_date, make_timestamp(e.event_timestamp) AS event_time, e.event_timestamp,
+           e.user_pseudo_id, e.event_name, e.batch_event_index,
+           e.device.category, e.device.mobile_brand_name, e.device.mobile_model_name,
+           e.device.operating_system, e.device.language,
+           e.geo.country, e.geo.region, e.geo.city,
+           p.key, {_TEXT} AS value, {_NUM} AS num
+    FROM site_events e, unnest(e.event_params) AS t(p)
+    WHERE e.event_name IN ('page_view', 'user_engagement')
+)"""
+
+_ENGAGEMENT = _FLAT + """,
+per_event AS (
+    SELECT *, row_number() OVER () AS ev FROM site_events
+    WHERE event_name IN ('page_view', 'user_engagement') AND len(event_params) > 0
+),
+eng_rows AS (
+    SELECT e.event_date, make_timestamp(e.event_timestamp) AS event_time, e.event_timestamp,
+           e.user_pseudo_id,
+           (SELECT max(""" + _TEXT + """) FROM unnest(e.event_params) AS t(p)
+            WHERE p.key = 'page_location') AS page_location,
+           e.event_name,
+           e.device.category, e.device.mobile_brand_name, e.device.mobile_model_name,
+           e.device.operating_system, e.device.language,
+           e.geo.country, e.geo.region, e.geo.city,
+           coalesce((SELECT sum(""" + _NUM + """) FROM unnest(e.event_params) AS t(p)
+                     WHERE p.key = 'engagement_time_msec'), 0.0) AS engagement_time_msec
+    FROM per_event e
+),
+dated AS (
+    SELECT *, strptime(event_date, '%Y%m%d')::DATE AS date,
+           CASE WHEN regexp_matches(page_location,
+                    '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)(\\?[^#]*)?(#.*)?$')
+                THEN regexp_extract(page_location,
+                    '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)(\\?[^#]*)?(#.*)?$', 1)
+                  || regexp_extract(page_location,
+                    '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)(\\?[^#]*)?(#.*)?$', 2) END AS page
+    FROM eng_rows
+)"""
+
+EVENT_RANGE_SQL = """
+SELECT event_date, make_timestamp(event_timestamp) AS event_time, event_timestamp,
+       user_pseudo_id, event_name, batch_event_index, device, geo, event_params
+FROM site_events WHERE event_date BETWEEN '20260601' AND '20260630'"""
+
+FLATTEN_SITE_EVENTS_SQL = "WITH " + _FLAT + f"""
+SELECT {_WIDE}, key, value FROM flat"""
+
+PIVOT_EVENT_PARAMS_SQL = "WITH " + _FLAT + f"""
+SELECT {_WIDE},
+       max(CASE WHEN key = 'page_location' THEN value END) AS page_location,
+       max(CASE WHEN key = 'engagement_time_msec' THEN value END) AS engagement_time_msec
+FROM flat GROUP BY ALL"""
+
+EVENT_ENGAGEMENT_SQL = "WITH " + _ENGAGEMENT + """
+SELECT event_date, event_time, event_timestamp, user_pseudo_id, page_location, event_name,
+       category, mobile_brand_name, mobile_model_name, operating_system, language,
+       country, region, city, sum(engagement_time_msec) AS engagement_time_msec
+FROM eng_rows GROUP BY ALL"""
+
+PAGE_PATHS_SQL = """
+WITH vals AS (
+    SELECT DISTINCT coalesce(p.value.string_value, CAST(p.value.int_value AS VARCHAR),
+                    """ + _plain("p.value.double_value") + """) AS page_location
+    FROM site_events e, unnest(e.event_params) AS t(p) WHERE p.key = 'page_location'
+)
+SELECT page_location,
+       CASE WHEN regexp_matches(page_location,
+                '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)(\\?[^#]*)?(#.*)?$')
+            THEN regexp_extract(page_location,
+                '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)(\\?[^#]*)?(#.*)?$', 1)
+              || regexp_extract(page_location,
+                '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)(\\?[^#]*)?(#.*)?$', 2) END AS page
+FROM vals WHERE page_location IS NOT NULL"""
+
+DAILY_PAGE_USERS_SQL = "WITH " + _ENGAGEMENT + """
+SELECT date, event_name, page, count(DISTINCT user_pseudo_id) AS user_count
+FROM dated GROUP BY ALL"""
+
+USER_ENGAGEMENT_MINUTES_SQL = "WITH " + _ENGAGEMENT + """
+SELECT date, event_name, page, user_pseudo_id, sum(engagement_time_msec) / 60000.0 AS minutes
+FROM dated GROUP BY ALL"""
+
+CITY_ENGAGEMENT_SQL = "WITH " + _ENGAGEMENT + """
+SELECT event_name, city, category, msec, avg(msec) OVER (PARTITION BY city) AS city_mean
+FROM (SELECT event_name, city, category, sum(engagement_time_msec) AS msec
+      FROM eng_rows GROUP BY ALL)"""
