@@ -78,14 +78,14 @@ def form_features(anchors: DataFrame, history: DataFrame) -> DataFrame:
     distance_km, vertical_m, pcs_points, uci_points.  Riders without any
     result in range get 0.
     """
-    days = daily_points(history)
+    days = daily_points(history).withColumnRenamed("rider_id", "_rider")
     d = F.col("anchor_date")
     y = F.col("event_year")
     joined = anchors.join(
         days,
-        (anchors["rider_id"] == days["rider_id"])
-        & (days["date"] <= d) & (days["date"] >= years_before(d, LOOKBACK_YEARS)),
-        "left").drop(days["rider_id"])
+        (F.col("rider_id") == F.col("_rider"))
+        & (F.col("date") <= d) & (F.col("date") >= years_before(d, LOOKBACK_YEARS)),
+        "left").drop("_rider")
     year = F.year("date")
     season = year == y
     gc = F.col("gc_row") & (year >= y - LOOKBACK_YEARS)
