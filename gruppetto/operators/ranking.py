@@ -46,7 +46,7 @@ def places_by_score(df: DataFrame, group_cols: list[str], score: str, id_col: st
     within = Window.partitionBy(*cell_keys).orderBy(F.col(id_col).asc())
     placed = cells.join(offsets, cell_keys, "inner")
     return (placed.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-            .drop("_bucket", "_offset"))
+            .select(*df.columns, name))
 
 
 def window_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
