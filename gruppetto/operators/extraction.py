@@ -135,11 +135,14 @@ def rider_history_pages(pages: DataFrame) -> DataFrame:
 
 
 def rider_history_rows(history_pages: DataFrame) -> DataFrame:
-    """Dated past results of each history page (site_id, date, race, points, ...)."""
+    """Dated past results of each history page (site_id, date, race, points, ...).
+
+    The site id is read again from the page address, so the parsed rows need
+    no join back to the pages.
+    """
     rows = P.table_rows_pass(history_pages.select("url", "html"), "basic", 1)
-    site = history_pages.select("url", "site_id")
-    typed = rows.join(site, "url", "inner").select(
-        "site_id",
+    typed = rows.select(
+        F.regexp_extract("url", HISTORY_URL, 1).alias("site_id"),
         iso_date(trim_all(by_header("date"))).alias("date"),
         trim_all(by_header("race")).alias("race_name"),
         F.coalesce(trim_all(by_header("type")) == "GC", F.lit(False)).alias("is_gc"),

@@ -160,10 +160,15 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
                          "stage_points", "cumulative_points", "rank")
 
 
-def final_standings(leaderboard: DataFrame) -> DataFrame:
-    """Each entrant's total and place after the race's highest scored stage."""
-    per_race = leaderboard.groupBy(*RACE).agg(
-        F.max("stage").alias("_top"), F.countDistinct("stage_id").alias("n_stages"))
+def final_standings(leaderboard: DataFrame, ridden: DataFrame) -> DataFrame:
+    """Each entrant's total and place after the race's highest ridden stage.
+
+    ``ridden`` is ``ridden_stages``: the race's stages on the leaderboard.  Its
+    per-race summary (a few rows per race) selects the leaderboard rows of the
+    last stage, so the leaderboard is computed once.
+    """
+    per_race = ridden.groupBy(*RACE).agg(F.max("stage").alias("_top"),
+                                         F.count_distinct("stage_id").alias("n_stages"))
     return (leaderboard.join(per_race, RACE, "inner")
             .where(F.col("stage") == F.col("_top"))
             .select(*RACE, "id", "voornaam", "achternaam",

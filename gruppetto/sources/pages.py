@@ -69,6 +69,10 @@ def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
     ``functools.partial`` of one) so that it ships to the executors.
     """
     names = schema.fieldNames()
+    spark = pages.sparkSession
+    # Parsing is CPU work per page, so pages are spread by url over a fixed
+    # number of tasks rather than coalesced by their (small) byte size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +82,7 @@ def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
                 rows.extend((url, *row) for row in extract(root))
             yield pd.DataFrame(rows, columns=names)
 
-    return pages.select("url", "html").mapInPandas(run, schema)
+    return pages.select("url", "html").repartition(tasks, "url").mapInPandas(run, schema)
 
 
 # -- extractors: Element -> rows of raw text ------------------------------------
