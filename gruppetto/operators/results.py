@@ -166,3 +166,23 @@ def last_stage(race_stages: DataFrame, current: DataFrame) -> DataFrame:
                                   F.max_by("stage_id", "stage").alias("last_ridden_id")))
     return (last.join(ridden, RACE, "left")
             .select(*RACE, "last_stage_id", "last_stage", "last_ridden_id", "last_ridden"))
+
+
+def changed_group_rows(stage_results: DataFrame) -> DataFrame:
+    """Rows of the latest scrape of every changed group (see
+    ``changed_result_groups``), in the layout of ``current_results`` with
+    relegated rows kept, ready to replace those groups whole."""
+    changed = changed_result_groups(stage_results).select(*GROUP)
+    current = current_results(stage_results, drop_relegated=False)
+    return current.join(changed, GROUP, "left_semi")
+
+
+def store_changed_groups(stage_results: DataFrame, root: str) -> None:
+    """Store only the changed groups, each replacing its stored copy whole.
+
+    The output is partitioned by race, stage and category, so Spark's dynamic
+    partition overwrite replaces exactly the groups written; unchanged groups
+    are neither rewritten nor touched.
+    """
+    (changed_group_rows(stage_results).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*GROUP).parquet(root))

@@ -148,3 +148,21 @@ def test_odd_tables_keep_whole_results(spark, odd_dir):
     assert picks.select("id").distinct().count() == usable_ids.count()
     bad = entries.where(F.size("rider_ids") != F.size("rider_names")).select("id").distinct()
     assert quarantined.where("reason = 'array_length'").select("id").distinct().count() == bad.count()
+
+
+def test_store_changed_groups_replaces_only_changed(spark, scratch_dir):
+    from gruppetto.operators.results import store_changed_groups
+    out = os.path.join(scratch_dir, "groups")
+    t1, t2 = dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 2)
+    schema = ("stage_id string, category string, rank string, rider_id string, event_id string, "
+              "year int, scraped_at timestamp")
+    first = spark.createDataFrame([("s1", "stage", "1", "x", "r", 2026, t1),
+                                   ("s1", "gc", "1", "x", "r", 2026, t1)], schema)
+    store_changed_groups(first, out)
+    # The stage group is scraped again with a correction; gc again unchanged.
+    second = first.unionByName(spark.createDataFrame(
+        [("s1", "stage", "1", "y", "r", 2026, t2), ("s1", "gc", "1", "x", "r", 2026, t2)], schema))
+    store_changed_groups(second, out)
+    stored = sorted((r["category"], r["rider_id"], r["scraped_at"])
+                    for r in spark.read.parquet(out).collect())
+    assert stored == [("gc", "x", t1), ("stage", "y", t2)]
