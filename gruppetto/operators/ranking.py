@@ -49,6 +49,33 @@ def places_by_score(df: DataFrame, group_cols: list[str], score: str, id_col: st
             .select(*df.columns, name))
 
 
+def ordered_positions(df: DataFrame, group_cols: list[str], cell_cols: list[str],
+                      cell_order: list[Column], row_order: list[Column],
+                      name: str = "position") -> DataFrame:
+    """Add ``name``: 1-based position within ``group_cols`` by ``cell_order``,
+    then ``row_order``.
+
+    The same scheme as ``places_by_score`` with caller-chosen cells: rows are
+    cut into cells by ``cell_cols`` (sorted within the group by ``cell_order``,
+    which must order the cells totally), a histogram of rows per cell gives each
+    cell's offset, and ``row_number`` by ``row_order`` runs within one cell.  A
+    task therefore sorts one cell, never a whole group.
+    """
+    keys = [*group_cols, *cell_cols]
+    histogram = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group_cols).orderBy(*cell_order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = histogram.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # Cells may have null keys (a stage missing from the calendar), so they
+    # are matched null-safely.
+    match = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    joined = df.join(offsets, match, "inner").select(*df.columns, "_offset")
+    within = Window.partitionBy(*keys).orderBy(*row_order)
+    return (joined.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
+            .select(*df.columns, name))
+
+
 def window_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                      name: str = "position") -> DataFrame:
     """1-based ``row_number`` within ``group_cols``; for groups of bounded size."""

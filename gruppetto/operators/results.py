@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gruppetto.functions import contains_ci, number_after, rank_number
+from gruppetto.operators.ranking import ordered_positions
 
 RACE = ["event_id", "event_year"]
 GROUP = ["event_id", "event_year", "stage_id", "category"]
@@ -34,15 +35,18 @@ def current_results(stage_results: DataFrame, drop_relegated: bool = True) -> Da
     scraped_at.  ``rank_num`` is the integer rank (``12`` or ``12.0``), null for
     DNF, DNS, DSQ and other statuses.  Ranks containing "relegated" in any case
     are dropped unless ``drop_relegated`` is false.
+
+    Copies are removed first (partial aggregation collapses them on the map
+    side), then rows meet their group's latest scrape time through an equi-join
+    on group and time, so no group is ever gathered into one task.
     """
     rows = stage_results.select(
         "event_id", F.col("year").alias("event_year"), "stage_id", "category",
-        "rank", "rider_id", "scraped_at")
-    latest = F.max("scraped_at").over(Window.partitionBy(*GROUP))
-    kept = rows.withColumn("_latest", latest).where(F.col("scraped_at") == F.col("_latest"))
+        "rank", "rider_id", "scraped_at").dropDuplicates()
+    latest = rows.groupBy(*GROUP).agg(F.max("scraped_at").alias("scraped_at"))
+    kept = rows.join(latest, GROUP + ["scraped_at"], "left_semi")
     if drop_relegated:
         kept = kept.where(~F.coalesce(contains_ci("rank", "relegated"), F.lit(False)))
-    kept = kept.drop("_latest").dropDuplicates()
     return kept.select(*GROUP, "rank", rank_number("rank").alias("rank_num"),
                        "rider_id", "scraped_at")
 
@@ -71,14 +75,18 @@ def consolidated_results(current: DataFrame, race_stages: DataFrame) -> DataFram
     scrape time break the remaining ties so the order is total.
     """
     cal = race_stages.select("stage_id", "stage")
-    typed = current.join(cal, "stage_id", "left")
-    order = Window.partitionBy(*RACE).orderBy(
-        F.col("stage").asc_nulls_last(), category_rank().asc(), F.col("category").asc(),
-        F.col("rank_num").asc_nulls_last(), F.col("rider_id").asc(), F.col("rank").asc(),
-        F.col("stage_id").asc(), F.col("scraped_at").asc())
-    return typed.select(
+    typed = (current.join(cal, "stage_id", "left")
+             .withColumn("_cat", category_rank()))
+    # Cells are (stage, category) of a race: one result group, or the groups of
+    # stages missing from the calendar; rows are numbered within their cell.
+    placed = ordered_positions(
+        typed, RACE, ["stage", "_cat", "category"],
+        [F.col("stage").asc_nulls_last(), F.col("_cat").asc(), F.col("category").asc()],
+        [F.col("rank_num").asc_nulls_last(), F.col("rider_id").asc(), F.col("rank").asc(),
+         F.col("stage_id").asc(), F.col("scraped_at").asc()])
+    return placed.select(
         "event_id", "event_year", "stage_id", "stage", "category", "rank", "rank_num",
-        "rider_id", "scraped_at", F.row_number().over(order).alias("position"))
+        "rider_id", "scraped_at", "position")
 
 
 def placed_results(current: DataFrame, cutoffs: dict[str, int] | None = None) -> DataFrame:
@@ -111,29 +119,33 @@ def changed_result_groups(stage_results: DataFrame) -> DataFrame:
     """Groups whose latest scrape is new or differs from the scrape before it.
 
     A scrape is the set of distinct (rank, rider_id) pairs of one scrape time;
-    order does not matter.  One exchange on the group key serves the window
-    and both aggregates.
+    order does not matter.  The scrape times of a group (a short list) are
+    ranked on their own; the pairs of the two latest scrapes then meet them by
+    an equi-join and are compared with aggregates.
     """
     pairs = stage_results.select(
         "event_id", F.col("year").alias("event_year"), "stage_id", "category",
-        "scraped_at", "rank", "rider_id")
+        "scraped_at", "rank", "rider_id").dropDuplicates()
+    times = pairs.select(*GROUP, "scraped_at").distinct()
     by_group = Window.partitionBy(*GROUP).orderBy(F.col("scraped_at").desc())
-    ranked = pairs.withColumn("_scrape", F.dense_rank().over(by_group)).where(F.col("_scrape") <= 2)
+    last_two = (times.withColumn("_scrape", F.row_number().over(by_group))
+                .where(F.col("_scrape") <= 2))
+    ranked = pairs.join(last_two, GROUP + ["scraped_at"], "inner")
     per_pair = (ranked.groupBy(*GROUP, "rank", "rider_id")
                 .agg(F.max(F.col("_scrape") == 1).alias("_in1"),
-                     F.max(F.col("_scrape") == 2).alias("_in2"),
-                     F.max(F.when(F.col("_scrape") == 1, F.col("scraped_at"))).alias("_t1"),
-                     F.max(F.when(F.col("_scrape") == 2, F.col("scraped_at"))).alias("_t2")))
+                     F.max(F.col("_scrape") == 2).alias("_in2")))
     per_group = per_pair.groupBy(*GROUP).agg(
-        F.max("_t1").alias("latest_scraped_at"),
-        F.max("_t2").alias("previous_scraped_at"),
         F.sum(F.col("_in1").cast("long")).alias("n_rows"),
         F.sum(F.col("_in2").cast("long")).alias("_n2"),
         F.sum((F.col("_in1") & F.col("_in2")).cast("long")).alias("_both"))
+    stamps = last_two.groupBy(*GROUP).agg(
+        F.max(F.when(F.col("_scrape") == 1, F.col("scraped_at"))).alias("latest_scraped_at"),
+        F.max(F.when(F.col("_scrape") == 2, F.col("scraped_at"))).alias("previous_scraped_at"))
+    summary = per_group.join(stamps, GROUP, "inner")
     changed = (F.col("previous_scraped_at").isNull()
                | (F.col("n_rows") != F.col("_both")) | (F.col("_n2") != F.col("_both")))
-    return per_group.where(changed).select(*GROUP, "latest_scraped_at", "previous_scraped_at",
-                                           "n_rows")
+    return summary.where(changed).select(*GROUP, "latest_scraped_at", "previous_scraped_at",
+                                         "n_rows")
 
 
 def carry_forward(new: DataFrame, previous: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ People may submit several times per race; the latest submission counts and
 equal latest times are all kept.  Test entries (surname containing "test") are
 dropped after the latest entry has been chosen.
 
-Windows are partitioned by race and person, which stays small even when one
-race holds most entrants; identical rows are removed after the window, inside
-the same partitioning, so no extra exchange is needed.
+The latest submission is found with an aggregate per race and person and an
+equi-join back on person and time, so neither a race holding most entrants
+nor a person submitting very often is gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gruppetto.functions import contains_ci, iso_instant, is_iso_instant, trim_all, trim_array
@@ -65,12 +65,12 @@ def trimmed_submissions(entries: DataFrame) -> DataFrame:
 
 def latest_submissions(entries: DataFrame) -> DataFrame:
     """Each person's latest submission per race, all ties kept, arrays intact."""
-    subs = trimmed_submissions(entries)
-    latest = F.max("tijdstip").over(Window.partitionBy(*PERSON))
-    return (subs.withColumn("_latest", latest)
-            .where(F.col("tijdstip") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates()
+    subs = trimmed_submissions(entries).dropDuplicates()
+    # A partial aggregate finds each person's latest time and an equi-join on
+    # person and time keeps the rows at it, so even a person with a very large
+    # share of all submissions is never gathered into one task.
+    latest = subs.groupBy(*PERSON).agg(F.max("tijdstip").alias("tijdstip"))
+    return (subs.join(latest, PERSON + ["tijdstip"], "left_semi")
             .select(*SUBMISSION_COLUMNS))
 
 

@@ -166,3 +166,18 @@ def test_store_changed_groups_replaces_only_changed(spark, scratch_dir):
     stored = sorted((r["category"], r["rider_id"], r["scraped_at"])
                     for r in spark.read.parquet(out).collect())
     assert stored == [("gc", "x", t1), ("stage", "y", t2)]
+
+
+def test_ordered_positions_equals_row_number_with_null_cells(spark):
+    from gruppetto.operators.ranking import ordered_positions
+    rng = random.Random(3)
+    rows = [(rng.choice(["r1", "r2"]), rng.choice([1, 2, None]), rng.choice(["gc", "stage", "kom"]),
+             rng.randrange(60), f"id{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "race string, stage int, category string, score int, rid string")
+    order_cells = [F.col("stage").asc_nulls_last(), F.col("category").asc()]
+    order_rows = [F.col("score").asc(), F.col("rid").asc()]
+    expected = df.withColumn("position", F.row_number().over(
+        Window.partitionBy("race").orderBy(*order_cells, *order_rows)))
+    got = ordered_positions(df, ["race"], ["stage", "category"], order_cells, order_rows)
+    assert got.columns == expected.columns
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
