@@ -109,32 +109,38 @@ def pick_credits(picks: DataFrame, ledger: DataFrame) -> DataFrame:
                     "stage_id", "rider_id", "phase", "category", "points"))
 
 
-def entrant_stage_totals(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each entrant's credited points per race and numbered scored stage.
+def credited_points(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each pick with its rider's points on every numbered scored stage.
 
     The ledger is summed per rider and stage first, so the join with the picks
-    carries one row per rider and stage instead of one per award.
+    carries one row per rider and stage instead of one per award.  Both the
+    entrants' stage totals and the ridden stages are read from this one frame.
     """
-    per_rider = rider_stage_totals(ledger)
     numbered = calendar.where(F.col("stage").isNotNull()).select(*RACE, "stage_id", "stage")
-    per_rider = per_rider.join(numbered, RACE + ["stage_id"], "inner")
-    credited = (picks.where(F.col("rider_id").isNotNull())
-                .select("id", *RACE, "voornaam", "achternaam", "rider_id")
-                .join(per_rider, RACE + ["rider_id"], "inner"))
+    per_rider = rider_stage_totals(ledger).join(numbered, RACE + ["stage_id"], "inner")
+    return (picks.where(F.col("rider_id").isNotNull())
+            .select("id", *RACE, "voornaam", "achternaam", "rider_id")
+            .join(per_rider, RACE + ["rider_id"], "inner"))
+
+
+def stage_totals_of(credited: DataFrame) -> DataFrame:
     return (credited.groupBy(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam")
             .agg(F.sum("stage_points").cast("long").alias("stage_points"))
             .select(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam", "stage_points"))
 
 
+def ridden_stages_of(credited: DataFrame) -> DataFrame:
+    return credited.select(*RACE, "stage_id", "stage").distinct()
+
+
+def entrant_stage_totals(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each entrant's credited points per race and numbered scored stage."""
+    return stage_totals_of(credited_points(picks, ledger, calendar))
+
+
 def ridden_stages(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     """Numbered scored stages on which some picked rider has an award row."""
-    picked = picks.where(F.col("rider_id").isNotNull()).select(*RACE, "rider_id").distinct()
-    with_awards = (ledger.select(*RACE, "stage_id", "rider_id")
-                   .join(picked, RACE + ["rider_id"], "left_semi")
-                   .select(*RACE, "stage_id").distinct())
-    return (calendar.where(F.col("stage").isNotNull())
-            .join(with_awards, RACE + ["stage_id"], "left_semi")
-            .select(*RACE, "stage_id", "stage"))
+    return ridden_stages_of(credited_points(picks, ledger, calendar))
 
 
 def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -145,9 +151,9 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
     total, ties to the lower id.  Places come from ``places_by_score``, so a race
     holding most entrants is still spread over many tasks.
     """
-    totals = entrant_stage_totals(picks, ledger, calendar).select(
-        *RACE, "stage_id", "id", "stage_points")
-    stages = ridden_stages(picks, ledger, calendar)
+    credited = credited_points(picks, ledger, calendar)
+    totals = stage_totals_of(credited).select(*RACE, "stage_id", "id", "stage_points")
+    stages = ridden_stages_of(credited)
     entrants = picks.select(*RACE, "id", "voornaam", "achternaam").distinct()
     grid = (entrants.join(stages, RACE, "inner")
             .join(totals, RACE + ["stage_id", "id"], "left")

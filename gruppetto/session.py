@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,3 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return spark.sparkContext.getCheckpointDir()
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gruppetto-ckpt-"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder
+    and return a reader of that table, which cuts the lineage.
+
+    Used for small inputs that several branches of one job read (the points
+    ledger, the cleaned picks): without it each branch would recompute them
+    from the raw tables, since column pruning gives every branch its own scan.
+    Unlike ``checkpoint()`` this computes the input once, and later reads still
+    prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
