@@ -33,7 +33,6 @@ RANK_FEATURES = ["pcs_rank", "event_rank"]
 FORM_FEATURES = ["uci_points", "pcs_points_season", "pcs_points_last_60d", "pcs_gc_points",
                  "pcs_gc_points_season", "pcs_sprint_points", "pcs_sprint_points_season"]
 FEATURES = RANK_FEATURES + FORM_FEATURES
-TEXT_COLUMNS = ["event_id", "team_name", "team_id", "rider_name", "rider_id"]
 STARTLIST_COLUMNS = ["event_id", "event_year", "event_date", "team_name", "team_id",
                      "roster_confirmed", "rider_name", "rider_id", *FEATURES]
 ID_COLUMNS = ["event_id", "event_date", "team_id", "rider_id"]

@@ -74,10 +74,3 @@ def ordered_positions(df: DataFrame, group_cols: list[str], cell_cols: list[str]
     within = Window.partitionBy(*keys).orderBy(*row_order)
     return (joined.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
             .select(*df.columns, name))
-
-
-def window_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
-                     name: str = "position") -> DataFrame:
-    """1-based ``row_number`` within ``group_cols``; for groups of bounded size."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(name, F.row_number().over(w))

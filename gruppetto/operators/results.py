@@ -51,13 +51,6 @@ def current_results(stage_results: DataFrame, drop_relegated: bool = True) -> Da
                        "rider_id", "scraped_at")
 
 
-def calendar_numbers(race_stages: DataFrame) -> DataFrame:
-    """stage_id -> race, stage number, name and date, from the calendar."""
-    return race_stages.select("stage_id", F.col("event_id").alias("cal_event_id"),
-                              F.col("event_year").alias("cal_event_year"),
-                              "stage", "stage_name", "date")
-
-
 def category_rank(col: str = "category"):
     """Sort key putting stage, gc, points, kom, youth first, then others."""
     c = F.col(col)

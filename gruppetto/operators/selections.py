@@ -19,7 +19,6 @@ from gruppetto.functions import contains_ci, iso_instant, is_iso_instant, trim_a
 
 RACE = ["event_id", "event_year"]
 PERSON = ["event_id", "event_year", "voornaam", "achternaam", "email"]
-TEXT_COLUMNS = ["event_id", "tijdstip", "voornaam", "achternaam", "email"]
 SUBMISSION_COLUMNS = ["id", "event_id", "event_year", "tijdstip", "voornaam", "achternaam",
                       "email", "rider_ids", "rider_names"]
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,16 +21,16 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "gruppetto",
+def build_session(master: str | None = None, app_name: str = "gruppetto",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults.
 
-    On a cluster, submit with ``spark-submit`` and the cluster's own master;
-    ``master`` is only applied when no master is configured already.
+    On a cluster, submit with ``spark-submit`` and leave ``master`` unset so
+    the cluster's own master applies; pass e.g. ``local[8]`` for a local run.
     """
     builder = SparkSession.builder.appName(app_name)
-    if not os.environ.get("SPARK_MASTER") and master:
+    if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
