@@ -39,8 +39,9 @@ ENGAGEMENT_KEY = "engagement_time_msec"
 DEFAULT_PIVOT_KEYS = [PAGE_KEY, ENGAGEMENT_KEY]
 # Groups whose estimated distinct users stay below this bound are counted
 # exactly by ``approx_daily_page_users``; it lies far above 100 users, where
-# a 1% standard error can never carry an estimate.
+# a sketch with under 1% standard error can never carry an estimate.
 EXACT_BELOW = 200
+SKETCH_LG_K = 14
 
 
 def event_range(events: DataFrame, start: str, end: str) -> DataFrame:
@@ -138,18 +139,22 @@ def daily_page_users(rows: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_pseudo_id").alias("user_count")))
 
 
-def approx_daily_page_users(rows: DataFrame, rsd: float = 0.01,
+def approx_daily_page_users(rows: DataFrame, lg_config_k: int = SKETCH_LG_K,
                             exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct users per day, event name and page from a HyperLogLog++ sketch.
-
-    Sketches aggregate on the map side and never shuffle users.  Groups whose
-    estimate stays below ``exact_below`` are then counted exactly from their
-    own rows, so small groups are exact and large ones cost a sketch only.
+    """Distinct users per day, event name and page from a HyperLogLog sketch.
+
+    Sketches (Apache DataSketches HLL, 2^lg_config_k buckets; about 0.8%
+    standard error at the default 14, so 5% is six standard errors) aggregate
+    on the map side and never shuffle users; a sketch stays a short list of
+    hashes until its group grows.  Groups whose estimate stays below
+    ``exact_below`` are then counted exactly from their own rows, so small
+    groups are exact and large ones cost a sketch only.
     """
     dated = _dated_pages(rows).select("date", "event_name", "page", "user_pseudo_id")
     keys = ["date", "event_name", "page"]
     sketch = dated.groupBy(*keys).agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", lg_config_k))
+        .cast("double").alias("approx_users"))
     small = sketch.where(F.col("approx_users") < exact_below).select(*keys)
     exact = (dated.join(small, keys, "left_semi").groupBy(*keys)
              .agg(F.count_distinct("user_pseudo_id").cast("double").alias("_exact")))
