@@ -317,23 +317,32 @@ def startlist_quality(pages: DataFrame) -> DataFrame:
                     text_to_double(position).alias("event_rank")))
 
 
-def build_startlist(pages: DataFrame, form_features_fn) -> DataFrame:
+def history_site_ids(pages: DataFrame) -> DataFrame:
+    """Site ids with a successful stored history page, read from the addresses
+    alone (the html column is never touched)."""
+    return (pages.where((F.col("http_status") == P.OK) & F.col("url").contains("rider.php?id=")
+                        & F.col("url").rlike(HISTORY_URL))
+            .select(F.regexp_extract("url", HISTORY_URL, 1).alias("site_id")).distinct())
+
+
+def build_startlist(pages: DataFrame, form_features_fn, share=lambda df: df) -> DataFrame:
     """One startlist row per race and rostered rider, with ranks and form.
 
     ``form_features_fn(anchors, history)`` computes the seven features (see
     ``gruppetto.operators.form.form_features``).  Riders whose key page or
     history page is missing keep null features; an empty history gives 0.
+    ``share`` materialises the small extracted tables that two branches read
+    (rosters, start dates, rider keys), so each page is parsed once.
     """
-    roster = race_rosters(pages)
+    roster = share(race_rosters(pages))
+    starts = share(race_start_dates(pages))
+    keys = share(rider_site_keys(pages))
     quality = startlist_quality(pages)
-    starts = race_start_dates(pages)
-    keys = rider_site_keys(pages)
-    history_pages = rider_history_pages(pages)
-    history = (rider_history_rows(history_pages)
+    history = (rider_history_rows(rider_history_pages(pages))
                .join(keys, "site_id", "inner").drop("site_id"))
     riders = (roster.select(*RACE, "rider_id").distinct()
               .join(starts.select(*RACE, F.col("form_anchor").alias("anchor_date")), RACE, "left"))
-    readable = keys.join(history_pages.select("site_id"), "site_id", "left_semi").select("rider_id")
+    readable = keys.join(history_site_ids(pages), "site_id", "left_semi").select("rider_id")
     anchors = riders.join(readable, "rider_id", "left_semi").where(F.col("anchor_date").isNotNull())
     form = form_features_fn(anchors, history)
     return (roster

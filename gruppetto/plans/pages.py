@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gruppetto.operators import extraction as X
 from gruppetto.operators import form
+from gruppetto.session import materialize
 from gruppetto.sources import read_table
 
 # Address of the race site whose pages are stored.
@@ -91,7 +92,7 @@ def build_results(spark: SparkSession, root: str, as_of=X.DEFAULT_AS_OF) -> Data
 
 def build_startlist(spark: SparkSession, root: str) -> DataFrame:
     """Startlists with ranks and form, from the stored race and rider pages."""
-    return X.build_startlist(_pages(spark, root), form.form_features)
+    return X.build_startlist(_pages(spark, root), form.form_features, share=materialize)
 
 
 def page_manifest(spark: SparkSession, root: str, base: str = DEFAULT_BASE) -> DataFrame:
