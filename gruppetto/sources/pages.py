@@ -45,17 +45,29 @@ def page_path(url: Column | str = "url") -> Column:
     return F.regexp_extract(c, _PATH, 1)
 
 
+def parse_tasks(spark) -> int:
+    """Number of tasks the page pass is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def latest_ok_pages(pages: DataFrame, where: Column | None = None) -> DataFrame:
     """Newest fetch with status 200 of every page, as (url, fetched_at, html).
 
     When two successful fetches share the newest time, the greater html wins,
     so the choice never depends on row order.  ``where`` narrows the pages
     first (URL predicates reach the Parquet scan).
+
+    The pages are hash-partitioned by url into a fixed number of tasks before
+    the aggregate, which then needs no exchange of its own: html crosses the
+    network once, and the page pass that follows keeps that spread, since
+    parsing cost follows the number of pages rather than their bytes (adaptive
+    execution would merge small-but-costly partitions into one task).
     """
     ok = pages.where(F.col("http_status") == OK)
     if where is not None:
         ok = ok.where(where)
-    newest = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("_v"))
+    spread = ok.repartition(parse_tasks(pages.sparkSession), "url")
+    newest = spread.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("_v"))
     return newest.select("url", F.col("_v.fetched_at").alias("fetched_at"),
                          F.col("_v.html").alias("html"))
 
@@ -66,13 +78,10 @@ def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
 
     ``schema`` describes the output: ``url`` first, then the fields of the
     extractor's tuples.  ``extract`` must be a module-level function (or a
-    ``functools.partial`` of one) so that it ships to the executors.
+    ``functools.partial`` of one) so that it ships to the executors.  The pass
+    runs on the partitions it is given; ``latest_ok_pages`` spreads them.
     """
     names = schema.fieldNames()
-    spark = pages.sparkSession
-    # Parsing is CPU work per page, so pages are spread by url over a fixed
-    # number of tasks rather than coalesced by their (small) byte size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +91,7 @@ def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
                 rows.extend((url, *row) for row in extract(root))
             yield pd.DataFrame(rows, columns=names)
 
-    return pages.select("url", "html").repartition(tasks, "url").mapInPandas(run, schema)
+    return pages.select("url", "html").mapInPandas(run, schema)
 
 
 # -- extractors: Element -> rows of raw text ------------------------------------
