@@ -51,15 +51,23 @@ def _race_filter(races: Iterable[tuple], keys: Sequence[str]):
 
 
 def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None,
-                  fmt: str = "parquet", keys: Sequence[str] = RACE_KEY) -> None:
+                  fmt: str = "parquet", keys: Sequence[str] = RACE_KEY,
+                  order_by: Sequence | None = None) -> None:
     """Write ``df`` below ``root`` partitioned by race, replacing only the races
     processed.
 
     ``races`` lists the processed races as ``(event_id, event_year)`` tuples;
     rows of other races are not written.  A processed race without rows ends
     up empty.  Without ``races``, the races present in ``df`` are replaced.
+    ``order_by`` sorts the rows of each race (stages by number, rankings by
+    stage and place) for exports read in order: rows are range-partitioned on
+    race and sort key, so a very large race is cut into several sorted part
+    files in order rather than written by one task.
     """
     keys = list(keys)
+    if order_by:
+        df = (df.repartitionByRange(*keys, *order_by)
+              .sortWithinPartitions(*keys, *order_by))
     if races is None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).format(fmt).save(root))

@@ -56,6 +56,27 @@ def read_union_by_name(spark: SparkSession, paths: list[str], fmt: str = "parque
     return out
 
 
+# Layout of exported team submissions (one JSON object per line).
+SUBMISSION_SCHEMA = ("id bigint, event_id string, event_year int, tijdstip string, "
+                     "voornaam string, achternaam string, email string, "
+                     "rider_ids array<string>, rider_names array<string>")
+
+
+def read_submissions(spark: SparkSession, path: str) -> DataFrame:
+    """Team submissions from a JSON-lines export of the game's database, with
+    the pick arrays intact and a fixed schema (no inference)."""
+    return spark.read.schema(SUBMISSION_SCHEMA).json(path)
+
+
+def select_races(df: DataFrame, races: list[tuple], year_column: str = "event_year") -> DataFrame:
+    """Rows of the listed ``(event_id, year)`` races only."""
+    wanted = F.lit(False)
+    for event_id, year in races:
+        wanted = wanted | ((F.col("event_id") == F.lit(event_id))
+                           & (F.col(year_column) == F.lit(year)))
+    return df.where(wanted)
+
+
 def results_with_race(results: DataFrame) -> DataFrame:
     """Stored result rows with the race year named ``event_year``."""
     return results.withColumnRenamed("year", "event_year")
