@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (coalescing,
-# skew splitting, runtime broadcast choice) and no web UI.
+# skew splitting, runtime broadcast choice), no web UI, and a disk-backed
+# state store for the streams.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (distinct users seen, counts per group) can outgrow
+    # executor memory, so it lives in RocksDB on local disk with changelogs in
+    # the checkpoint location.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
