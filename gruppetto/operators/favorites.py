@@ -310,10 +310,13 @@ def ranked_riders(typed: DataFrame) -> DataFrame:
     return top_riders(composite_scores(zscores(winsorize(usable))))
 
 
-def rate_favorites(typed: DataFrame, overrides: DataFrame) -> DataFrame:
+def rate_favorites(typed: DataFrame, overrides: DataFrame, share=lambda df: df) -> DataFrame:
     """Every valid startlist row with its features, profile scores, rank, tier
-    and price; races with a curated list take the curated ranks and prices."""
-    ranked = ranked_riders(typed)
+    and price; races with a curated list take the curated ranks and prices.
+
+    ``share`` materialises the ranked riders, which the tiering branches and
+    the riders outside the top all read."""
+    ranked = share(ranked_riders(typed))
     priced = team_tier_cap(ranked, percentile_tiers(ranked))
     out = apply_overrides(priced, overrides)
     scores = list(PROFILE_FEATURES) + ["combined_score"]
