@@ -130,9 +130,9 @@ def rider_history_pages(pages: DataFrame) -> DataFrame:
     hist = (pages.where((F.col("http_status") == P.OK) & F.col("url").contains("rider.php?id=")
                         & F.col("url").rlike(HISTORY_URL))
             .withColumn("site_id", F.regexp_extract("url", HISTORY_URL, 1)))
-    spread = hist.repartition(P.parse_tasks(pages.sparkSession), "site_id")
-    newest = spread.groupBy("site_id").agg(F.max(F.struct("fetched_at", "html", "url")).alias("_v"))
-    return newest.select("site_id", F.col("_v.url").alias("url"), F.col("_v.html").alias("html"))
+    newest = hist.groupBy("site_id").agg(F.max(F.struct("fetched_at", "html", "url")).alias("_v"))
+    return (newest.select("site_id", F.col("_v.url").alias("url"), F.col("_v.html").alias("html"))
+            .repartition(P.parse_tasks(pages.sparkSession), "site_id"))
 
 
 def rider_history_rows(history_pages: DataFrame) -> DataFrame:

@@ -57,19 +57,20 @@ def latest_ok_pages(pages: DataFrame, where: Column | None = None) -> DataFrame:
     so the choice never depends on row order.  ``where`` narrows the pages
     first (URL predicates reach the Parquet scan).
 
-    The pages are hash-partitioned by url into a fixed number of tasks before
-    the aggregate, which then needs no exchange of its own: html crosses the
-    network once, and the page pass that follows keeps that spread, since
-    parsing cost follows the number of pages rather than their bytes (adaptive
-    execution would merge small-but-costly partitions into one task).
+    The aggregate combines on the map side first, so a page fetched very
+    often (or stored many times over) reaches the shuffle as at most one copy
+    per input split.  The newest copies are then spread by url over a fixed
+    number of tasks for the page pass, because parsing cost follows the number
+    of pages rather than their bytes, and adaptive execution would otherwise
+    merge small-but-costly partitions into one task.
     """
     ok = pages.where(F.col("http_status") == OK)
     if where is not None:
         ok = ok.where(where)
-    spread = ok.repartition(parse_tasks(pages.sparkSession), "url")
-    newest = spread.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("_v"))
-    return newest.select("url", F.col("_v.fetched_at").alias("fetched_at"),
-                         F.col("_v.html").alias("html"))
+    newest = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("_v"))
+    return (newest.select("url", F.col("_v.fetched_at").alias("fetched_at"),
+                          F.col("_v.html").alias("html"))
+            .repartition(parse_tasks(pages.sparkSession), "url"))
 
 
 def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
