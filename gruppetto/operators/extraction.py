@@ -132,7 +132,7 @@ def rider_history_pages(pages: DataFrame) -> DataFrame:
             .withColumn("site_id", F.regexp_extract("url", HISTORY_URL, 1)))
     newest = hist.groupBy("site_id").agg(F.max(F.struct("fetched_at", "html", "url")).alias("_v"))
     return (newest.select("site_id", F.col("_v.url").alias("url"), F.col("_v.html").alias("html"))
-            .repartition(P.parse_tasks(pages.sparkSession), "site_id"))
+            .repartition(P.parse_tasks(pages.sparkSession)))
 
 
 def rider_history_rows(history_pages: DataFrame) -> DataFrame:

@@ -59,10 +59,13 @@ def latest_ok_pages(pages: DataFrame, where: Column | None = None) -> DataFrame:
 
     The aggregate combines on the map side first, so a page fetched very
     often (or stored many times over) reaches the shuffle as at most one copy
-    per input split.  The newest copies are then spread by url over a fixed
-    number of tasks for the page pass, because parsing cost follows the number
-    of pages rather than their bytes, and adaptive execution would otherwise
-    merge small-but-costly partitions into one task.
+    per input split.  The newest copies are then dealt round-robin over a
+    fixed number of tasks for the page pass, because parsing cost follows the
+    number of pages rather than their bytes, and adaptive execution would
+    otherwise merge small-but-costly partitions into one task.  (A hash
+    repartition on url would be dropped as redundant after the aggregate;
+    Spark sorts before a round-robin repartition, so retries deal the same
+    pages to the same tasks.)
     """
     ok = pages.where(F.col("http_status") == OK)
     if where is not None:
@@ -70,7 +73,7 @@ def latest_ok_pages(pages: DataFrame, where: Column | None = None) -> DataFrame:
     newest = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("_v"))
     return (newest.select("url", F.col("_v.fetched_at").alias("fetched_at"),
                           F.col("_v.html").alias("html"))
-            .repartition(parse_tasks(pages.sparkSession), "url"))
+            .repartition(parse_tasks(pages.sparkSession)))
 
 
 def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
