@@ -6,8 +6,9 @@ task.  ``places_by_score`` gives the same numbers while bounding the rows any
 one task sorts:
 
 1. Rows are cut into cells ``(group, score, id bucket)``; a bucket is a range of
-   ``bucket_width`` consecutive ids, so a cell never holds more than that many
-   rows of a group in which ids are unique.
+   consecutive ids sized so that a group holds about ``target_rows`` rows per
+   bucket when its ids are spread evenly over their range (as sequence
+   numbers and random ids are), so no cell is much larger than that.
 2. A histogram counts the rows per cell.  It has one row per distinct score and
    bucket of a group, far fewer than the rows themselves, and a running sum
    over it, in the group's order (score descending, bucket ascending), gives
@@ -23,19 +24,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+# Rows an id bucket aims to hold: the most any single task sorts.
+TARGET_BUCKET_ROWS = 1 << 20
 
 
 def places_by_score(df: DataFrame, group_cols: list[str], score: str, id_col: str,
-                    name: str = "rank", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                    name: str = "rank", target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Add ``name``: 1-based place within ``group_cols`` by ``score`` descending, then
     ``id_col`` ascending; no shared places.
 
     Equal to ``row_number().over(partitionBy(group_cols).orderBy(score desc, id))``
     when ``id_col`` is unique within a group and neither column is null.
+
+    Id buckets are contiguous id ranges whose width each group takes from its
+    own id range and row count, so a group of n rows gets about
+    n / ``target_rows`` buckets whether its ids are dense or spread thin.
     """
-    bucket = F.floor(F.col(id_col) / F.lit(bucket_width)).cast("long")
-    cells = df.withColumn("_bucket", bucket)
+    stats = df.groupBy(*group_cols).agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"),
+                                        F.count(F.lit(1)).alias("_rows"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows)))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets))
+    cells = (df.join(stats, group_cols, "inner")
+             .withColumn("_bucket", F.floor((F.col(id_col) - F.col("_lo")) / width).cast("long"))
+             .drop("_lo", "_hi", "_rows"))
     cell_keys = [*group_cols, score, "_bucket"]
     histogram = cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*group_cols)

@@ -33,8 +33,8 @@ def test_places_by_score_equals_row_number(spark):
     df = spark.createDataFrame(rows, "g string, id bigint, score bigint")
     expected = df.withColumn("rank", F.row_number().over(
         Window.partitionBy("g").orderBy(F.col("score").desc(), F.col("id").asc())))
-    for width in (1 << 20, 1000, 7):
-        got = places_by_score(df, ["g"], "score", "id", "rank", bucket_width=width)
+    for target in (1 << 20, 1000, 7):
+        got = places_by_score(df, ["g"], "score", "id", "rank", target_rows=target)
         assert got.exceptAll(expected).count() == 0
         assert expected.exceptAll(got.select(*expected.columns)).count() == 0
 
