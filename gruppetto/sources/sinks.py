@@ -93,3 +93,19 @@ def read_by_race(spark: SparkSession, root: str, schema: StructType, race: tuple
             raise
         return spark.createDataFrame([], schema)
     return df.where(_race_filter([race], keys)).select(*schema.fieldNames())
+
+
+def write_event_shards(events: DataFrame, root: str) -> None:
+    """Store site events partitioned by their daily shard (``event_date``),
+    replacing the shards present; a shard-range read of this layout then
+    prunes whole folders instead of filtering rows."""
+    (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(root))
+
+
+def read_event_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Site events stored by ``write_event_shards``, with ``event_date`` as the
+    ``yyyyMMdd`` text it was written from (partition discovery reads it as a
+    number).  Filters on ``event_date`` still prune shard folders."""
+    stored = spark.read.option("basePath", root).parquet(root)
+    return stored.withColumn("event_date", F.col("event_date").cast("string"))
