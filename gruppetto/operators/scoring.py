@@ -113,8 +113,7 @@ def credited_points(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) ->
     """Each pick with its rider's points on every numbered scored stage.
 
     The ledger is summed per rider and stage first, so the join with the picks
-    carries one row per rider and stage instead of one per award.  Both the
-    entrants' stage totals and the ridden stages are read from this one frame.
+    carries one row per rider and stage instead of one per award.
     """
     numbered = calendar.where(F.col("stage").isNotNull()).select(*RACE, "stage_id", "stage")
     per_rider = rider_stage_totals(ledger).join(numbered, RACE + ["stage_id"], "inner")
@@ -129,18 +128,22 @@ def stage_totals_of(credited: DataFrame) -> DataFrame:
             .select(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam", "stage_points"))
 
 
-def ridden_stages_of(credited: DataFrame) -> DataFrame:
-    return credited.select(*RACE, "stage_id", "stage").distinct()
-
-
 def entrant_stage_totals(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each entrant's credited points per race and numbered scored stage."""
     return stage_totals_of(credited_points(picks, ledger, calendar))
 
 
 def ridden_stages(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Numbered scored stages on which some picked rider has an award row."""
-    return ridden_stages_of(credited_points(picks, ledger, calendar))
+    """Numbered scored stages on which some picked rider has an award row.
+
+    Read from the distinct picked riders of each race (a few hundred per race)
+    rather than from the credited picks, which grow with the entrants.
+    """
+    picked = picks.where(F.col("rider_id").isNotNull()).select(*RACE, "rider_id").distinct()
+    numbered = calendar.where(F.col("stage").isNotNull()).select(*RACE, "stage_id", "stage")
+    awarded = (rider_stage_totals(ledger).join(picked, RACE + ["rider_id"], "left_semi")
+               .select(*RACE, "stage_id").distinct())
+    return numbered.join(awarded, RACE + ["stage_id"], "left_semi")
 
 
 def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -151,9 +154,9 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
     total, ties to the lower id.  Places come from ``places_by_score``, so a race
     holding most entrants is still spread over many tasks.
     """
-    credited = credited_points(picks, ledger, calendar)
-    totals = stage_totals_of(credited).select(*RACE, "stage_id", "id", "stage_points")
-    stages = ridden_stages_of(credited)
+    totals = entrant_stage_totals(picks, ledger, calendar).select(
+        *RACE, "stage_id", "id", "stage_points")
+    stages = ridden_stages(picks, ledger, calendar)
     entrants = picks.select(*RACE, "id", "voornaam", "achternaam").distinct()
     grid = (entrants.join(stages, RACE, "inner")
             .join(totals, RACE + ["stage_id", "id"], "left")
