@@ -6,10 +6,11 @@ rows of a group are those of its latest scrape, so a group missing from a
 later scrape keeps its earlier rows and a corrected scrape replaces the group
 whole.
 
-All windows here are partitioned by the group key (or a superset of it), so
-one hash exchange on the group key serves the window, the de-duplication and
-the per-group aggregates that follow.  Groups are bounded by the riders of a
-race, so no group can grow with the data.
+Copies are removed first and the latest scrape time of a group comes from a
+partial aggregate joined back on group and time, so even a group stored many
+times over is never gathered into one task.  Positions within a race are
+numbered per result group from per-group offsets, and the only window over
+scrape times ranks the (few) distinct times of one group.
 """
 
 from __future__ import annotations

@@ -2,9 +2,10 @@
 
 ``root`` is a folder holding the stored tables as ``<name>.parquet``.  Each
 query reads only the tables it needs and leaves execution to Spark.  Where a
-query's result can be stated in SQL, the statement sits beside the module as
-``<query>.sql``, written for DuckDB over the same tables registered as views
-under their own names; the tests compare the two.
+query's result can be stated in SQL, the statement sits beside its code, as a
+``<query>.sql`` file or a ``<QUERY>_SQL`` constant of its module, written for
+DuckDB over the same tables registered as views under their own names; the
+tests compare the two.
 """
 
 from __future__ import annotations
