@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-# Unicode white space, as trimmed by the jobs (see ``gruppetto.functions.text``).
-WHITESPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-              r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# Unicode white space, as trimmed by the jobs (see ``gruppetto.functions.text``):
+# the space, line and paragraph separators (\p{Z}) plus tab, line feed,
+# vertical tab, form feed, carriage return and next line.
+WHITESPACE = r"[\p{Z}\t\n\x{0B}\f\r\x{85}]"
 
 
 def trim(expr: str) -> str:
