@@ -169,20 +169,25 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
                          "stage_points", "cumulative_points", "rank")
 
 
-def final_standings(leaderboard: DataFrame, ridden: DataFrame) -> DataFrame:
+def final_standings(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each entrant's total and place after the race's highest ridden stage.
 
-    ``ridden`` is ``ridden_stages``: the race's stages on the leaderboard.  Its
-    per-race summary (a few rows per race) selects the leaderboard rows of the
-    last stage, so the leaderboard is computed once.
+    The running total after the last ridden stage is the entrant's sum over
+    all ridden stages, so the standings come from per-entrant totals directly:
+    no entrant-by-stage grid and no running window.  Places use
+    ``places_by_score`` within the race; entrants without any credit stand at
+    0.  ``n_stages`` counts the race's ridden stages.
     """
-    per_race = ridden.groupBy(*RACE).agg(F.max("stage").alias("_top"),
-                                         F.count_distinct("stage_id").alias("n_stages"))
-    return (leaderboard.join(per_race, RACE, "inner")
-            .where(F.col("stage") == F.col("_top"))
-            .select(*RACE, "id", "voornaam", "achternaam",
-                    F.col("cumulative_points").alias("total"),
-                    F.col("rank").alias("place"), "n_stages"))
+    per_stage = entrant_stage_totals(picks, ledger, calendar)
+    totals = per_stage.groupBy(*RACE, "id").agg(F.sum("stage_points").cast("long").alias("_sum"))
+    ridden = (ridden_stages(picks, ledger, calendar).groupBy(*RACE)
+              .agg(F.count_distinct("stage_id").alias("n_stages")))
+    entrants = (picks.select(*RACE, "id", "voornaam", "achternaam").distinct()
+                .join(ridden, RACE, "inner"))
+    board = (entrants.join(totals, RACE + ["id"], "left")
+             .withColumn("total", F.coalesce(F.col("_sum"), F.lit(0)).cast("long")))
+    placed = places_by_score(board, RACE, "total", "id", "place")
+    return placed.select(*RACE, "id", "voornaam", "achternaam", "total", "place", "n_stages")
 
 
 def rider_summary(startlist: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
