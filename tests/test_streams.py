@@ -55,6 +55,7 @@ def test_results_stream_keeps_latest_scrape_of_each_group(spark, scratch_dir):
                         ("rank", pa.string()), ("rider_id", pa.string()),
                         ("event_id", pa.string()), ("year", pa.int32()),
                         ("scraped_at", pa.timestamp("us", tz="UTC"))])
+    # Made-up scrapes of one race, written as files that arrive in steps.
     t1 = dt.datetime(2026, 7, 1, 10, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2026, 7, 2, 10, tzinfo=dt.timezone.utc)
     s1, s2 = "race/r/2026/stage-1", "race/r/2026/stage-2"
