@@ -13,10 +13,12 @@ job does not need; the pass itself never sees more than one page at a time.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,8 +30,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from gruppetto.sources import html as _html
 from gruppetto.sources.html import Element, parse_html
 
+# The page pass ships this module's extractors and the page tree to the Python
+# workers by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(_html)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OK = 200
 CATEGORIES = ["gc", "points", "kom", "youth"]
 
