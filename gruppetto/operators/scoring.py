@@ -211,3 +211,42 @@ def rider_summary(startlist: DataFrame, ledger: DataFrame, calendar: DataFrame)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return grid.select(*RACE, "rider_id", "rider_name", "stage_id", "stage", "stage_points",
                        F.sum("stage_points").over(running).cast("long").alias("cumulative_points"))
+
+
+def entrant_movement(board: DataFrame) -> DataFrame:
+    """Each entrant's place change from one ridden stage to the next.
+
+    ``board`` is the entrant leaderboard.  One row per race, entrant and ridden
+    stage: the place after the stage, the place after the entrant's previous
+    ridden stage (null on the first) and ``places_gained`` = previous place minus
+    place, so climbing the board is positive.  The window runs per race and
+    entrant, whose rows are bounded by the race's stage count, so a race holding
+    most entrants is still spread over many tasks.
+    """
+    by_entrant = Window.partitionBy(*RACE, "id").orderBy("stage", "stage_id")
+    moved = board.withColumn("previous_rank", F.lag("rank").over(by_entrant))
+    return moved.select(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam",
+                        "cumulative_points", "rank", "previous_rank",
+                        (F.col("previous_rank") - F.col("rank")).alias("places_gained"))
+
+
+def rider_pick_counts(picks: DataFrame, summary: DataFrame) -> DataFrame:
+    """How many entrants picked each rider per race, with the rider's points.
+
+    ``picks`` are the cleaned picks, ``summary`` the rider summary.  One row per
+    race and picked rider id: ``n_entrants`` counts distinct entrants (an
+    entrant listing a rider twice counts once), ``rider_name`` is the smallest
+    name the picks give, and ``points`` is the rider's race total from the
+    summary, null when the rider has no summary rows in that race (not on its
+    startlist, or no scored stage yet).  Both sides are aggregated to one row
+    per race and rider before they meet, so a rider picked by a third of all
+    entrants costs one partially aggregated group, not a hot join key.
+    """
+    counts = (picks.where(F.col("rider_id").isNotNull())
+              .groupBy(*RACE, "rider_id")
+              .agg(F.count_distinct("id").alias("n_entrants"),
+                   F.min("rider_name").alias("rider_name")))
+    totals = (summary.groupBy(*RACE, "rider_id")
+              .agg(F.sum("stage_points").cast("long").alias("points")))
+    return (counts.join(totals, RACE + ["rider_id"], "left")
+            .select(*RACE, "rider_id", "rider_name", "n_entrants", "points"))

@@ -14,7 +14,7 @@ import importlib
 from importlib import resources
 
 # Plan modules whose ``<QUERY>_SQL`` constants hold reference SQL.
-SQL_MODULES = ("favorites", "usage", "pages", "form", "operations")
+SQL_MODULES = ("game", "favorites", "usage", "pages", "form", "operations")
 
 
 def _constants() -> dict[str, str]:

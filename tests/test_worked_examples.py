@@ -192,3 +192,38 @@ def test_numbers_from_text(spark):
     assert sorted((r["pcs_rank"] for r in typed.collect()), key=lambda x: (x is None, x)) == \
         [39.0, 39.0, None, None, None]
 
+
+
+def test_entrant_movement_example(spark):
+    board = spark.createDataFrame(
+        [("r", 2025, "s1", 1, 1, "An", "A", 10, 2),
+         ("r", 2025, "s2", 2, 1, "An", "A", 30, 1),
+         ("r", 2025, "final", 3, 1, "An", "A", 30, 2),
+         ("r", 2025, "s1", 1, 2, "Bo", "B", 12, 1),
+         ("r", 2025, "s2", 2, 2, "Bo", "B", 20, 2),
+         ("r", 2025, "final", 3, 2, "Bo", "B", 40, 1),
+         # an entrant of another race with the same id moves independently
+         ("q", 2025, "s1", 1, 1, "Cy", "C", 0, 1)],
+        "event_id string, event_year int, stage_id string, stage int, id long, voornaam string, "
+        "achternaam string, cumulative_points long, rank int")
+    got = {(r.event_id, r.id, r.stage_id): (r.previous_rank, r.places_gained)
+           for r in scoring.entrant_movement(board).collect()}
+    assert got == {("r", 1, "s1"): (None, None), ("r", 1, "s2"): (2, 1), ("r", 1, "final"): (1, -1),
+                   ("r", 2, "s1"): (None, None), ("r", 2, "s2"): (1, -1), ("r", 2, "final"): (2, 1),
+                   ("q", 1, "s1"): (None, None)}
+
+
+def test_rider_pick_counts_example(spark):
+    picks = spark.createDataFrame(
+        [(1, "r", 2025, "x", "X One"), (1, "r", 2025, "x", "X One"),  # listed twice, counts once
+         (2, "r", 2025, "x", "X Uno"), (2, "r", 2025, "y", "Y"),
+         (3, "r", 2025, None, None),  # empty pick list
+         (3, "r", 2025, "z", "Z")],  # not on the startlist
+        "id long, event_id string, event_year int, rider_id string, rider_name string")
+    summary = spark.createDataFrame(
+        [("r", 2025, "x", "s1", 5), ("r", 2025, "x", "s2", 7), ("r", 2025, "y", "s1", 0),
+         ("r", 2025, "y", "s2", 0), ("r", 2025, "w", "s1", 9)],
+        "event_id string, event_year int, rider_id string, stage_id string, stage_points long")
+    got = {r.rider_id: (r.rider_name, r.n_entrants, r.points)
+           for r in scoring.rider_pick_counts(picks, summary).collect()}
+    assert got == {"x": ("X One", 2, 12), "y": ("Y", 1, 0), "z": ("Z", 1, None)}
