@@ -7,11 +7,47 @@ Each function takes ``(spark, root)``, where ``root`` holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gruppetto.llm import byte_pairs, decontamination, languages
 from gruppetto.llm import near_duplicates as near
+from gruppetto.llm import secrets as secret_scan
 from gruppetto.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near.near_duplicates(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of each document and its spans, with a model learned from
+    the labelled documents that are not held out for measuring it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, root, "documents")
+    model = languages.learn_languages(documents.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), languages.language_of(F.col("text"), model).alias("of")).select(
+        "doc_id", "held_out", F.col("of.lang").alias("lang_pred"), "of.score", "of.spans")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of each document and digests of its token ids and of the text
+    that they decode to."""
+    known = byte_pairs.read_vocabulary()
+    encoded = read_table(spark, root, "documents").select(
+        "doc_id", byte_pairs.encode(F.col("text"), known).alias("ids"))
+    return encoded.withColumn("decoded", byte_pairs.decode(F.col("ids"), known)).select(
+        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return decontamination.leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in documents, each as a digest with the start of its value."""
+    return secret_scan.secrets(read_table(spark, root, "documents")).select(
+        "doc_id", F.sha2("value", 256).alias("value_sha256"), F.substring("value", 1, 4).alias("begins"),
+        "key", "probability")
