@@ -33,8 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: How byte-level vocabularies split text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces a task remembers with their ids, and tree leaves it works on at once.
-REMEMBERED, LEAVES = 400_000, 1 << 15
+#: Bytes of text split at once, pieces a task remembers with their ids, and tree
+#: leaves it works on at once.
+PIECE_BYTES, REMEMBERED, LEAVES = 1 << 20, 250_000, 1 << 15
 
 NO_PAIR = np.int64(1) << np.int64(62)
 
@@ -166,8 +167,7 @@ def encode(text: Column, known: Vocabulary) -> Column:
         ids = {token: np.array([i], "<u4").tobytes() for token, i in known.special.items()}
         specials = dict(ids)
         for texts in batches:
-            out = []
-            for part in packed.slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+            for part in packed.slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", most=PIECE_BYTES):
                 split = []
                 for text in part.column("text").to_pylist():
                     parts = parts_of(text or "")
@@ -180,8 +180,7 @@ def encode(text: Column, known: Vocabulary) -> Column:
                     ids = dict(specials)
                 new = list(set().union(*split).difference(ids))
                 ids.update(zip(new, merge_pieces([p.encode() for p in new], known), strict=True))
-                out += [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
-            yield pa.array(out, pa.binary())
+                yield pa.array([b"".join(map(ids.__getitem__, pieces)) for pieces in split], pa.binary())
 
     return F.arrow_udf(encode_batches, "binary").asNondeterministic()(text)
 
@@ -201,6 +200,7 @@ def decode(ids: Column, known: Vocabulary) -> Column:
             return all_bytes[np.arange(len(shift)) + shift].tobytes().decode("utf-8", "replace")
 
         for batch in batches:
-            yield pa.array([None if x is None else text_of(x) for x in batch.to_pylist()], pa.string())
+            for part in packed.slices(pa.RecordBatch.from_arrays([batch], names=["ids"]), "ids"):
+                yield pa.array([None if x is None else text_of(x) for x in part.column("ids").to_pylist()], pa.string())
 
     return F.arrow_udf(decode_batches, "string").asNondeterministic()(ids)
