@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -14,12 +14,14 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def with_shingles(df: DataFrame, text_column: str, name: str, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``df`` with the column ``name``: a 64-bit hash of every run of ``size`` words, in
-    order.  A text of fewer words is one shingle; one without words has none."""
-    words = f"{name}_words"
-    at = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get(F.col(words), i + k) for k in range(size)]))
-    return (df.withColumn(words, word_list(F.col(text_column)))
-            .withColumn(name, F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>")))
-            .drop(words))
+def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
+    """A 64-bit hash of every run of ``size`` words of a text, in order.  A text of
+    fewer words is one shingle; one without words has none."""
+    def of(words: Column) -> Column:
+        at = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(
+            at, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])))
+
+    # As the element of an outer array the words are split once, not once a shingle.
+    hashes = F.get(F.transform(F.array(word_list(text)), of), F.lit(0))
+    return F.coalesce(hashes, F.array().cast("array<bigint>"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gruppetto.llm.columns import with_shingles
+from gruppetto.llm.columns import shingles
 from gruppetto.llm.tables import broadcast_if_small
 from gruppetto.session import materialize
 
@@ -45,17 +45,16 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     rows without an id are left out.  No items or no documents give no rows.
     """
     items = materialize(
-        with_shingles(benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
-                      .where("item is not null"), "text", "shingles")
-        .select("item", F.array_distinct("shingles").alias("shingles")).where("size(shingles) > 0")
-        .dropDuplicates(["item"]))
+        benchmark.where(F.col(item_column).isNotNull())
+        .select(F.col(item_column).alias("item"), F.array_distinct(shingles(F.col(item_text_column))).alias("shingles"))
+        .where("size(shingles) > 0").dropDuplicates(["item"]))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     signs = broadcast_if_small(materialize(min_hashes(items)))
-    seen = with_shingles(texts, "text", "shingles").select("id", F.explode("shingles").alias("hash"))
+    seen = texts.select("id", F.explode(shingles(F.col("text"))).alias("hash"))
     near = materialize(
         seen.join(signs, "hash").groupBy("id", "item", "needed").agg(F.countDistinct("hash").alias("found"))
         .where("found >= needed").select("id", "item"))
-    whole = with_shingles(texts.join(broadcast_if_small(near), "id"), "text", "found")
+    whole = texts.join(broadcast_if_small(near), "id").select("id", "item", shingles(F.col("text")).alias("found"))
     share = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
     return (whole.join(items, "item").select("id", "item", share.alias("containment"))
             .where(F.col("containment") >= CONTAINMENT)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gruppetto.llm import byte_pairs, decontamination, languages
+from gruppetto.llm import byte_pairs, decontamination, languages, quality
 from gruppetto.llm import near_duplicates as near
 from gruppetto.llm import secrets as secret_scan
 from gruppetto.sources.tables import read_table
@@ -51,3 +51,8 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.secrets(read_table(spark, root, "documents")).select(
         "doc_id", F.sha2("value", 256).alias("value_sha256"), F.substring("value", 1, 4).alias("begins"),
         "key", "probability")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, votes and verdict on the quality of each document."""
+    return quality.judge_quality(read_table(spark, root, "documents"))

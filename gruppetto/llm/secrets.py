@@ -59,7 +59,7 @@ def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str
     found = found.select("id", F.get("words", "at").alias("word"), *[e.alias(f"w{k}") for k, e in enumerate(earlier, 1)])
     return (found.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({VALUE})"), F.lit(1))))
             .where(F.col("value").rlike("[0-9]"))
-            .select("id", "word", "value", _plain(F.substring_index("word", F.col("value"), 1)).alias("key"),
+            .select("id", "word", "value", _plain(F.expr("substring_index(word, value, 1)")).alias("key"),
                     _plain(F.when(F.col("w1").rlike("[A-Za-z]"), F.col("w1")).otherwise(F.col("w2"))).alias("before"),
                     F.concat_ws(" ", "w2", "w1", "word").alias("context")))
 
