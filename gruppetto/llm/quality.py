@@ -23,19 +23,21 @@ cloudpickle.register_pickle_by_value(packed)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-          "n_lines", "n_letters", "n_capitals", "n_shouts", "n_closed_lines"]
+          "n_lines", "n_letters", "n_capitals", "n_shouts", "n_closed_lines", "n_marked_words"]
 
-#: Each rule's measure, which is 0 or more, with the value up to which it votes for
-#: good and the one from which it votes for bad; it abstains between them.
+#: What makes each rule vote for bad, and what for good; else it abstains.  Most rules
+#: know one fault each, so that a text without that fault is no better for it, and
+#: each kind of bad text has faults that several rules know.
 RULES = {
-    "symbols per word": ("n_symbols / n_words", 0.02, 0.1),
-    "repeated lines": ("n_dup_lines / n_lines", 0.0, 0.2),
-    "repeated phrases": ("n_repeat_words / n_words", 0.1, 0.3),
-    "capitals": ("n_capitals / greatest(n_letters, 1)", 0.1, 0.3),
-    "exclamation marks per word": ("n_shouts / n_words", 0.01, 0.1),
-    "characters beside letters": ("1 - n_letters / word_chars", 0.08, 0.2),
-    "lines without end mark": ("1 - n_closed_lines / n_lines", 0.2, 0.6),
-    "odd word length": ("abs(word_chars / n_words - 5.5)", 1.5, 4.0),
+    "symbols": ("n_symbols >= 0.1 * n_words", "false"),
+    "words with symbols": ("n_marked_words >= 0.1 * n_words", "false"),
+    "repeated lines": ("n_dup_lines >= 0.3 * n_lines", "false"),
+    "repeated phrases": ("n_repeat_words >= 0.3 * n_words", "false"),
+    "capitals": ("n_capitals >= 0.3 * n_letters", "false"),
+    "exclamation marks": ("n_shouts >= 0.2 * n_words", "false"),
+    "word length": ("word_chars < 4 * n_words or word_chars > 9 * n_words", "false"),
+    "sentences": ("n_closed_lines < 0.4 * n_lines", "n_closed_lines >= 0.8 * n_lines"),
+    "letters": ("n_letters < 0.84 * word_chars", "n_letters >= 0.92 * word_chars"),
 }
 
 
@@ -90,16 +92,20 @@ def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     keys, copies = packed.counted(packed.span_hashes(sums, inverse, first, last), of_line)
     closed = CLOSING[data[ends[words_before[1][held] - 1] - 1]]
 
+    symbols = SYMBOLS[data]
+    so_far = np.append(0, np.cumsum(symbols))
+    marked = so_far[ends] > so_far[begins]
+
     def per_text(of: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(of, weights, minlength=len(texts)).astype(np.int64)
 
     return {
         "n_words": np.diff(cuts), "word_chars": total(~packed.SPACE[data] & ((data & 0xC0) != 0x80)),
-        "n_symbols": total(SYMBOLS[data]),
+        "n_symbols": total(symbols),
         "n_dup_lines": per_text((keys >> np.uint64(48)).astype(np.int64), copies - 1),
         "n_repeat_words": per_text(of_word[in_repeat]), "n_lines": per_text(of_line),
         "n_letters": total(LETTERS[data]), "n_capitals": total(CAPITALS[data]), "n_shouts": total(data == ord("!")),
-        "n_closed_lines": per_text(of_line[closed]),
+        "n_closed_lines": per_text(of_line[closed]), "n_marked_words": per_text(of_word[marked]),
     }
 
 
@@ -119,29 +125,27 @@ def text_counts(text: Column) -> Column:
 def votes() -> Column:
     """The votes of all RULES as text, one character each: + good, - bad, 0 abstains.
     Every rule abstains on a text without words."""
-    return F.concat(*[F.expr(f"case when n_words = 0 then '0' when {measure} <= {good} then '+' "
-                             f"when {measure} >= {bad} then '-' else '0' end")
-                      for measure, good, bad in RULES.values()])
+    return F.concat(*[F.expr(f"case when n_words = 0 then '0' when {bad} then '-' when {good} then '+' else '0' end")
+                      for bad, good in RULES.values()])
 
 
-def quality_of_votes(patterns: list[str], counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def quality_of_votes(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that a text with each pattern of votes is good.
 
-    Starts from rules that are right four times in five and then fits, for good and
-    bad texts apart, how often each rule casts each vote.
+    A rule's accuracy is how often it is right when it votes.  Every accuracy starts
+    at 0.9; then, in turns, the accuracies give each pattern's probability and the
+    probabilities the accuracies.  A pattern without votes gets the share of good texts.
     """
-    cast = np.array([["-0+".index(v) for v in p] for p in patterns]).reshape(len(patterns), -1)
-    shown = np.eye(3)[cast]
-    rates = np.tile(np.array([[0.6, 0.25, 0.15], [0.15, 0.25, 0.6]])[:, None], (1, cast.shape[1], 1))
-    share = np.array([0.3, 0.7])
+    cast = np.array([["-0+".index(v) - 1 for v in p] for p in patterns]).reshape(len(patterns), -1)
+    accuracy, share = np.full(cast.shape[1], 0.9), 0.8
     for _ in range(rounds):
-        likely = np.log(share) + np.einsum("prv,crv->pc", shown, np.log(rates))
-        good = 1 / (1 + np.exp(np.clip(likely[:, 0] - likely[:, 1], -500, 500)))
-        weight = np.stack([1 - good, good]) * counts
-        share = (weight.sum(axis=1) + 1) / (weight.sum() + 2)
-        # As if the starting rates had been seen on ten texts, so that no vote is impossible.
-        rates = np.einsum("cp,prv->crv", weight, shown) + 10 * np.array([[0.6, 0.25, 0.15], [0.15, 0.25, 0.6]])[:, None]
-        rates /= rates.sum(axis=2, keepdims=True)
+        odds = np.log(share / (1 - share)) + cast @ np.log(accuracy / (1 - accuracy))
+        good = 1 / (1 + np.exp(-odds))
+        right = np.where(cast > 0, good[:, None], 1 - good[:, None]) * (cast != 0)
+        # As if each rule had been right nine times in ten before, and so for the share.
+        accuracy = (counts @ right + 9) / (counts @ (cast != 0) + 10)
+        accuracy = np.clip(accuracy, 0.55, 0.99)
+        share = np.clip((counts @ good + 8) / (counts.sum() + 10), 0.5, 0.95)
     return good
 
 
