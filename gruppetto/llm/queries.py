@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gruppetto.llm import byte_pairs, decontamination, languages, quality
+from gruppetto.llm import (
+    byte_pairs,
+    decontamination,
+    languages,
+    likeness,
+    quality,
+    repeated_passages,
+)
 from gruppetto.llm import near_duplicates as near
 from gruppetto.llm import secrets as secret_scan
 from gruppetto.sources.tables import read_table
@@ -56,3 +63,16 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, votes and verdict on the quality of each document."""
     return quality.judge_quality(read_table(spark, root, "documents"))
+
+
+def likeness_to_good_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much better each document is predicted by the documents labelled as good
+    and not toxic than by all others."""
+    good = read_table(spark, root, "labels").where("quality = 1 and toxic = 0")
+    return likeness.loss_difference(read_table(spark, root, "documents"), good)
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that stand elsewhere too."""
+    kept = repeated_passages.remove_repeated(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
