@@ -38,8 +38,9 @@ LENGTH = 400
 RUN, SEED = 185, 16
 #: What two equal strings surely share from the chosen position on.
 SHARED = LENGTH - RUN + 1
-#: Suffixes merged in one task, about, and bytes compared at once.
-BUCKET_SUFFIXES, COMPARED_BYTES = 20_000, 2 << 20
+#: Bytes searched for suffixes at once, suffixes merged in one task, about, and bytes
+#: compared at once; every byte takes some hundred bytes of memory meanwhile.
+SEARCHED_BYTES, BUCKET_SUFFIXES, COMPARED_BYTES = 1 << 20, 20_000, 1 << 20
 
 
 def chosen_suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -72,7 +73,7 @@ def chosen_suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in packed.slices(batch, "text"):
+        for part in packed.slices(batch, "text", most=SEARCHED_BYTES):
             owner, *columns = chosen_suffixes(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), *map(pa.array, columns)],
                                              names=["id", "suffix", "first", "last", "prefix"])
