@@ -30,6 +30,8 @@ SWITCH_PENALTY = 12.0
 #: Labelled texts of each language that the model is learned from, about.
 TEXTS_PER_LANGUAGE = 2000
 FEATURES = 1 << 16
+#: Bytes of text whose characters are looked at at once.
+READ_BYTES = 1 << 19
 
 #: First code point of each script's blocks.
 SCRIPTS = [
@@ -129,7 +131,7 @@ def learn_languages(texts: DataFrame, text_column: str = "text", language_column
         for batch in batches:
             for lang in batch.column("lang").unique():
                 of_lang = batch.filter(pa.compute.equal(batch.column("lang"), lang))
-                for part in packed.slices(of_lang, "text"):
+                for part in packed.slices(of_lang, "text", most=READ_BYTES):
                     words = read_words(part.column("text"), tables)
                     n = np.append(np.bincount(words.features[words.features >= 0], minlength=FEATURES),
                                   np.bincount(words.scripts[words.scripts >= 0], minlength=len(SCRIPT_NAMES)))
@@ -196,32 +198,36 @@ SPANS = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("lang",
 
 
 def _label(texts: pa.Array, model: LanguageModel, tables, penalty: float) -> pa.Array:
-    words = read_words(texts, tables)
-    n, names = len(texts), pa.array([*model.languages, UNKNOWN], pa.string())
-    of_text = np.repeat(np.arange(n), np.diff(words.cuts))
-    if not model.languages or not len(of_text):
+    n, k, names = len(texts), len(model.languages), pa.array([*model.languages, UNKNOWN], pa.string())
+    found = []
+    # Characters take far more memory than words, so they are read in smaller parts.
+    for part in packed.slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", most=READ_BYTES):
+        words = read_words(part.column("text"), tables)
+        base = np.repeat(words.text_starts[:-1], np.diff(words.cuts))
+        found.append((np.diff(words.cuts), words.begins - base, words.ends - base, words.letters,
+                      word_scores(words, model) if k else None))
+    if not k or not sum(len(f[1]) for f in found):
         return pa.StructArray.from_arrays(
             [pa.array([UNKNOWN] * n, pa.string()), pa.array(np.zeros(n)), pa.array([[]] * n, SPANS)],
             names=["lang", "score", "spans"])
-    path = best_paths(word_scores(words, model), words.cuts, penalty)
-    share = np.bincount(of_text * len(model.languages) + path, words.letters,
-                        minlength=n * len(model.languages)).reshape(n, -1)
+    counts, begins, ends, n_letters, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    cuts, of_text = np.append(0, np.cumsum(counts)), np.repeat(np.arange(n), counts)
+    path = best_paths(scores, cuts, penalty)
+    share = np.bincount(of_text * k + path, n_letters, minlength=n * k).reshape(n, k)
     letters = share.sum(axis=1)
-    lang = np.where(letters > 0, share.argmax(axis=1), len(model.languages))
+    lang = np.where(letters > 0, share.argmax(axis=1), k)
     first = np.ones(len(path), bool)
     first[1:] = (path[1:] != path[:-1]) | (of_text[1:] != of_text[:-1])
     first &= letters[of_text] > 0
     at = np.flatnonzero(first)
-    after = np.append(at[1:], len(path)) - 1
-    after = np.minimum(after, words.cuts[1:][of_text[at]] - 1)
-    base = words.text_starts[of_text[at]]
+    last = np.minimum(np.append(at[1:], len(path)), cuts[1:][of_text[at]]) - 1
     spans = pa.StructArray.from_arrays(
-        [pa.array((words.begins[at] - base).astype(np.int32)), pa.array((words.ends[after] - base).astype(np.int32)),
-         names.take(pa.array(path[at]))], names=["begin", "end", "lang"])
-    ends = np.searchsorted(of_text[at], np.arange(n + 1)).astype(np.int32)
+        [pa.array(begins[at].astype(np.int32)), pa.array(ends[last].astype(np.int32)), names.take(pa.array(path[at]))],
+        names=["begin", "end", "lang"])
     return pa.StructArray.from_arrays(
         [names.take(pa.array(lang)), pa.array(share.max(axis=1) / np.maximum(letters, 1)),
-         pa.ListArray.from_arrays(pa.array(ends), spans)], names=["lang", "score", "spans"])
+         pa.ListArray.from_arrays(pa.array(np.searchsorted(of_text[at], np.arange(n + 1)).astype(np.int32)), spans)],
+        names=["lang", "score", "spans"])
 
 
 def language_of(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
