@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents at 0.8 share none of 32 bands of 6 registers once in 17,000 pairs.
 BANDS, BAND_ROWS = 32, 6
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 2 << 20
 
 
 def bag_signatures(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray,
@@ -88,7 +90,7 @@ def _bag(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in packed.slices(batch, "text"):
+        for part in packed.slices(batch, "text", most=SLICE_BYTES):
             keys, counts = _bag(part.column("text"))
             texts = (keys >> np.uint64(48)).astype(np.int64)
             signatures = bag_signatures(keys & np.uint64((1 << 48) - 1), counts, texts,
@@ -116,7 +118,7 @@ def bag_overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in packed.slices(batch, "text_a", "text_b"):
+        for part in packed.slices(batch, "text_a", "text_b", most=SLICE_BYTES):
             near = bag_overlap(part.column("text_a"), part.column("text_b")) >= SIMILARITY
             yield part.select(["a", "b"]).filter(pa.array(near))
 
