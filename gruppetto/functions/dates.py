@@ -20,17 +20,20 @@ def _col(col: Column | str) -> Column:
 def is_iso_instant(col: Column | str) -> Column:
     """True when the text is an ISO date-time that Spark can read as an instant."""
     c = _col(col)
-    return F.coalesce(c.rlike(ISO_INSTANT_PATTERN) & c.try_cast("timestamp").isNotNull(),
-                      F.lit(False))
+    return iso_instant(c).isNotNull()
 
 
 def iso_instant(col: Column | str) -> Column:
     """Instant of an ISO date-time text; text without an offset is read as UTC.
 
-    Relies on the session time zone being UTC (see ``gruppetto.session``).
+    The session's time zone makes no difference.
     """
     c = _col(col)
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+    # Spark reads an offset only after seconds.
+    full = F.regexp_replace(c, r"^(.{11}[0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    has_offset = F.substring(full, 20, 40).rlike("[Z+-]")
+    return F.when(c.rlike(ISO_INSTANT_PATTERN),
+                  F.when(has_offset, full).otherwise(F.concat(full, F.lit("Z"))).try_cast("timestamp"))
 
 
 def day_month_name_year(col: Column | str) -> Column:

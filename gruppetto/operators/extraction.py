@@ -185,8 +185,7 @@ def stage_calendar(pages: DataFrame) -> DataFrame:
     Rows with a blank first cell (rest days) are skipped.  The profile score
     comes from the page's second table, matched on the stage link.
     """
-    route = _route_pages(pages)
-    rows = P.table_rows_pass(route, "basic", 1)
+    rows = P.page_pass(_route_pages(pages), partial(P.calendar_rows, cls="basic"), P.CALENDAR_ROW_SCHEMA)
     first = trim_all(cell(1))
     stages = rows.where(first.isNotNull() & (F.length(first) > 0)).select(
         *_race_from(ROUTE_PATH),
@@ -198,10 +197,9 @@ def stage_calendar(pages: DataFrame) -> DataFrame:
         _blank_to_null(by_header("departure")).alias("departure"),
         _blank_to_null(by_header("arrival")).alias("arrival"),
         decimal_comma(by_header("km")).alias("distance_km"),
-        text_to_double(by_header("vertical")).alias("vertical_m"))
-    scores = stage_profile_scores(pages).select(*RACE, "stage_id", "profile_score")
-    return (stages.join(scores, RACE + ["stage_id"], "left")
-            .select(*RACE, "stage_id",
+        text_to_double(by_header("vertical")).alias("vertical_m"),
+        first_digits(F.col("linked")).alias("profile_score"))
+    return (stages.select(*RACE, "stage_id",
                     day_month_in_year(F.col("_day"), F.col("event_year")).alias("date"),
                     number_after("stage_id", "stage-").alias("stage"),
                     "stage_name", "stage_type", "departure", "arrival", "distance_km",
@@ -256,15 +254,11 @@ def build_results(pages: DataFrame, race_stages: DataFrame, as_of) -> DataFrame:
     trial pages give every rider the team's place.
     """
     newest = P.latest_ok_pages(pages, _result_url())
-    rows = P.page_pass(newest, P.result_rows, P.RESULT_ROW_SCHEMA)
-    rows = rows.where(~F.coalesce(contains_ci("rank", "relegated"), F.lit(False)))
-    ttt = P.page_pass(newest.where(F.col("url").endswith("/result/result")),
-                      P.team_result_rows, P.TEAM_RESULT_SCHEMA)
-    ranked = (rows.select("url", "rank", "rider_id")
-              .unionByName(ttt.select("url", F.col("team_index").cast("string").alias("rank"),
-                                      "rider_id")))
+    ranked = P.page_pass(newest, P.ranked_riders, P.RANKED_RIDER_SCHEMA, keep=["fetched_at"]).where(
+        F.when(F.col("of_team"), F.col("url").endswith("/result/result"))
+        .otherwise(~F.coalesce(contains_ci("rank", "relegated"), F.lit(False))))
     path = _path()
-    typed = ranked.join(newest.select("url", "fetched_at"), "url", "inner").select(
+    typed = ranked.select(
         "rank", "rider_id", F.col("fetched_at").alias("scraped_at"),
         F.regexp_extract(path, r"^race/([^/]+)/", 1).alias("event_id"),
         F.regexp_extract(path, r"^race/[^/]+/([0-9]{4})", 1).cast("int").alias("year"),
@@ -415,4 +409,4 @@ def missing_pages(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     return manifest.join(ok, "url", "left_anti").select(*RACE, "kind", "category", "entity", "url")
 
 
-DEFAULT_AS_OF = dt.datetime(2026, 8, 20, 23, 59, 59)
+DEFAULT_AS_OF = dt.date(2026, 8, 20)

@@ -54,9 +54,6 @@ WINSOR_LIMIT = 0.01
 GAP_FACTOR = 0.8
 MAX_GAP_TIER = 3
 PERCENTILE_CUTS = (0.8, 0.333)
-# Scores are compared after rounding, so float noise from summation order can
-# never flip an order or a threshold.
-SCORE_DECIMALS = 9
 
 
 def is_grand_tour(event_id: Column | str = "event_id") -> Column:
@@ -171,7 +168,7 @@ def composite_scores(standardised: DataFrame) -> DataFrame:
 
 
 def _score_order() -> list[Column]:
-    return [F.round("combined_score", SCORE_DECIMALS).desc_nulls_last(),
+    return [F.col("combined_score").desc_nulls_last(),
             F.col("rider_id").asc_nulls_last(), F.col("team_id").asc_nulls_last()]
 
 
@@ -185,7 +182,7 @@ def _top(ranked: DataFrame) -> DataFrame:
     top = ranked.where(F.col("rank").isNotNull())
     sigma = F.stddev_pop("combined_score").over(Window.partitionBy(*GROUP))
     return top.withColumn("_sigma", sigma).withColumn(
-        "_score", F.round("combined_score", SCORE_DECIMALS))
+        "_score", F.col("combined_score"))
 
 
 def gap_tiers(ranked: DataFrame, factor: float = GAP_FACTOR,
@@ -223,7 +220,7 @@ def percentile_tiers(ranked: DataFrame, cuts: tuple[float, float] = PERCENTILE_C
     podium = podium_tiers(ranked).where(~is_grand_tour())
     tiered = gap.unionByName(podium)
     group = Window.partitionBy(*GROUP)
-    score = F.round("combined_score", SCORE_DECIMALS)
+    score = F.col("combined_score")
     any_null = F.max(F.col("combined_score").isNull().cast("int")).over(group) == 1
     p_hi = F.when(~any_null, F.percentile(score, F.lit(cuts[0])).over(group))
     p_lo = F.when(~any_null, F.percentile(score, F.lit(cuts[1])).over(group))
@@ -264,12 +261,13 @@ def apply_overrides(favorites: DataFrame, overrides: DataFrame) -> DataFrame:
     Listed riders take their price, the tier of that price and a rank from 1 by
     price descending, then rider_id; every other rider of such a race gets 0.
     Races without a list keep their values.  ``favorites`` needs event_id,
-    event_year, rider_id and team_id; the curated list is tiny and broadcast.
+    event_year, rider_id and team_id; adaptive execution
+    broadcasts the curated list while it is small.
     """
     listed = clean_overrides(overrides).withColumnRenamed("fav_points", "_listed_points")
     races = listed.select(*RACE).distinct().withColumn("_curated", F.lit(True))
-    joined = (favorites.join(F.broadcast(races), RACE, "left")
-              .join(F.broadcast(listed), RACE + ["rider_id"], "left"))
+    joined = (favorites.join(races, RACE, "left")
+              .join(listed, RACE + ["rider_id"], "left"))
     curated = F.coalesce(F.col("_curated"), F.lit(False))
     is_listed = F.col("_listed_points").isNotNull()
     order = Window.partitionBy(*RACE, is_listed).orderBy(

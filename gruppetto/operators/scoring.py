@@ -146,13 +146,15 @@ def ridden_stages(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> D
     return numbered.join(awarded, RACE + ["stage_id"], "left_semi")
 
 
-def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
+def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame,
+                        share=lambda df: df) -> DataFrame:
     """Every entrant of every race after each ridden stage.
 
     One row per race, entrant and ridden stage: the stage's points (0 when no
     pick scored), the running total in stage order and the place by running
     total, ties to the lower id.  Places come from ``places_by_score``, so a race
-    holding most entrants is still spread over many tasks.
+    holding most entrants is still spread over many tasks.  They read the grid of
+    entrants and stages several times; ``share`` may store it once for all of them.
     """
     totals = entrant_stage_totals(picks, ledger, calendar).select(
         *RACE, "stage_id", "id", "stage_points")
@@ -164,19 +166,21 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
     running = Window.partitionBy(*RACE, "id").orderBy("stage").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     grid = grid.withColumn("cumulative_points", F.sum("stage_points").over(running).cast("long"))
-    ranked = places_by_score(grid, RACE + ["stage_id"], "cumulative_points", "id", "rank")
+    ranked = places_by_score(share(grid), RACE + ["stage_id"], "cumulative_points", "id", "rank")
     return ranked.select(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam",
                          "stage_points", "cumulative_points", "rank")
 
 
-def final_standings(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
+def final_standings(picks: DataFrame, ledger: DataFrame, calendar: DataFrame,
+                    share=lambda df: df) -> DataFrame:
     """Each entrant's total and place after the race's highest ridden stage.
 
     The running total after the last ridden stage is the entrant's sum over
     all ridden stages, so the standings come from per-entrant totals directly:
     no entrant-by-stage grid and no running window.  Places use
     ``places_by_score`` within the race; entrants without any credit stand at
-    0.  ``n_stages`` counts the race's ridden stages.
+    0.  ``n_stages`` counts the race's ridden stages.  ``share`` may store the totals,
+    which the places read several times.
     """
     per_stage = entrant_stage_totals(picks, ledger, calendar)
     totals = per_stage.groupBy(*RACE, "id").agg(F.sum("stage_points").cast("long").alias("_sum"))
@@ -186,7 +190,7 @@ def final_standings(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) ->
                 .join(ridden, RACE, "inner"))
     board = (entrants.join(totals, RACE + ["id"], "left")
              .withColumn("total", F.coalesce(F.col("_sum"), F.lit(0)).cast("long")))
-    placed = places_by_score(board, RACE, "total", "id", "place")
+    placed = places_by_score(share(board), RACE, "total", "id", "place")
     return placed.select(*RACE, "id", "voornaam", "achternaam", "total", "place", "n_stages")
 
 

@@ -37,10 +37,7 @@ ENGAGEMENT_KEYS = ["event_date", "event_time", "event_timestamp", "user_pseudo_i
 PAGE_KEY = "page_location"
 ENGAGEMENT_KEY = "engagement_time_msec"
 DEFAULT_PIVOT_KEYS = [PAGE_KEY, ENGAGEMENT_KEY]
-# Groups whose estimated distinct users stay below this bound are counted
-# exactly by ``approx_daily_page_users``; it lies far above 100 users, where
-# a sketch with under 1% standard error can never carry an estimate.
-EXACT_BELOW = 200
+# Size of a sketch of users (2^14 hashes, 128 kB at most); smaller groups are exact.
 SKETCH_LG_K = 14
 
 
@@ -139,27 +136,23 @@ def daily_page_users(rows: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_pseudo_id").alias("user_count")))
 
 
-def approx_daily_page_users(rows: DataFrame, lg_config_k: int = SKETCH_LG_K,
-                            exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct users per day, event name and page from a HyperLogLog sketch.
+def approx_daily_page_users(rows: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct users per day, event name and page from a theta sketch.
 
-    Sketches (Apache DataSketches HLL, 2^lg_config_k buckets; about 0.8%
-    standard error at the default 14, so 5% is six standard errors) aggregate
-    on the map side and never shuffle users; a sketch stays a short list of
-    hashes until its group grows.  Groups whose estimate stays below
-    ``exact_below`` are then counted exactly from their own rows, so small
-    groups are exact and large ones cost a sketch only.
+    A sketch keeps the smallest 2^lg_config_k hashes of a group's users, so smaller
+    groups are counted exactly and larger ones with a standard error of about 0.8%.
+    Sketches aggregate on the map side and never shuffle users.
     """
-    dated = _dated_pages(rows).select("date", "event_name", "page", "user_pseudo_id")
-    keys = ["date", "event_name", "page"]
-    sketch = dated.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", lg_config_k))
-        .cast("double").alias("approx_users"))
-    small = sketch.where(F.col("approx_users") < exact_below).select(*keys)
-    exact = (dated.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("user_pseudo_id").cast("double").alias("_exact")))
-    return (sketch.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "approx_users").alias("approx_users")))
+    sketch = F.theta_sketch_agg("user_pseudo_id", lg_config_k)
+    return (_dated_pages(rows).groupBy("date", "event_name", "page")
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_users")))
+
+
+def summed_engagement(rows: DataFrame) -> DataFrame:
+    """Engagement rows summed over everything that the usage reports don't tell apart;
+    each report is the same from these sums as from the rows."""
+    return (rows.groupBy("event_date", "event_name", PAGE_KEY, "user_pseudo_id", "city", "category")
+            .agg(F.sum(ENGAGEMENT_KEY).alias(ENGAGEMENT_KEY)))
 
 
 def user_engagement_minutes(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gruppetto.operators import usage
+from gruppetto.session import materialize
 from gruppetto.sources import read_table
 
 # Shards of the June report used when no range is given.
@@ -63,17 +64,26 @@ def city_engagement(spark: SparkSession, root: str) -> DataFrame:
     return usage.city_engagement(usage.engagement_rows(_events(spark, root)))
 
 
-def site_usage_reports(events: DataFrame, start: str, end: str) -> dict[str, DataFrame]:
-    """The three usage reports over the shards ``start`` to ``end``."""
-    rows = usage.engagement_rows(events.where(F.col("event_date").between(start, end)))
+def site_usage_reports(events: DataFrame, start: str | None = None,
+                       end: str | None = None) -> dict[str, DataFrame]:
+    """The three usage reports over the shards ``start`` to ``end``, each bound included
+    and open when it is None.
+
+    The events are read and summed once; the three reports are made from the sums.
+    """
+    if start is not None:
+        events = events.where(F.col("event_date") >= start)
+    if end is not None:
+        events = events.where(F.col("event_date") <= end)
+    rows = materialize(usage.summed_engagement(usage.engagement_rows(events)))
     return {"daily_page_users": usage.daily_page_users(rows),
             "user_engagement_minutes": usage.user_engagement_minutes(rows),
             "city_engagement": usage.city_engagement(rows)}
 
 
-def site_usage(spark: SparkSession, root: str, start: str = "20260301",
-               end: str = "20261031") -> DataFrame:
-    """The three usage reports of a shard range as one long table.
+def site_usage(spark: SparkSession, root: str, start: str | None = None,
+               end: str | None = None) -> DataFrame:
+    """The three usage reports as one long table, over all shards or a range of them.
 
     ``report`` names the report; each report fills its own columns and leaves
     the others null: daily users in ``user_count``, user minutes in

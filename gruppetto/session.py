@@ -56,8 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster names a folder every executor can reach; jobs cut long
-    lineages there.  Only when the setting is absent (local runs and tests)
-    is a fresh folder created and registered for this session.
+    lineages there.  Only in a local session without the setting (as in
+    tests) is a fresh folder created and registered; on a cluster each machine
+    would have its own, so a missing setting is an error there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -66,6 +67,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if named:
         spark.sparkContext.setCheckpointDir(named)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gruppetto-ckpt-"))
     return spark.sparkContext.getCheckpointDir()
 

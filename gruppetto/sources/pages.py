@@ -14,7 +14,7 @@ job does not need; the pass itself never sees more than one page at a time.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pandas as pd
@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from gruppetto.sources import html as _html
@@ -85,11 +86,11 @@ def latest_ok_pages(pages: DataFrame, where: Column | None = None) -> DataFrame:
 
 
 def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
-              schema: StructType) -> DataFrame:
+              schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every page once and emit ``extract``'s rows, each prefixed by url.
 
-    ``schema`` describes the output: ``url`` first, then the fields of the
-    extractor's tuples.  ``extract`` must be a module-level function (or a
+    ``schema`` describes the output: ``url`` first, then the columns of the page that
+    ``keep`` names, then the fields of the extractor's tuples.  ``extract`` must be a module-level function (or a
     ``functools.partial`` of one) so that it ships to the executors.  The pass
     runs on the partitions it is given; ``latest_ok_pages`` spreads them.
     """
@@ -98,12 +99,12 @@ def page_pass(pages: DataFrame, extract: Callable[[Element], Iterable[tuple]],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for url, html in zip(batch["url"], batch["html"]):
+            for html, *prefix in zip(batch["html"], batch["url"], *[batch[c] for c in keep]):
                 root = parse_html(html)
-                rows.extend((url, *row) for row in extract(root))
+                rows.extend((*prefix, *row) for row in extract(root))
             yield pd.DataFrame(rows, columns=names)
 
-    return pages.select("url", "html").mapInPandas(run, schema)
+    return pages.select("url", "html", *keep).mapInPandas(run, schema)
 
 
 # -- extractors: Element -> rows of raw text ------------------------------------
@@ -172,6 +173,7 @@ TABLE_ROW_SCHEMA = StructType([
     StructField("link_texts", ArrayType(StringType())),
     StructField("classes", ArrayType(StringType())),
 ])
+CALENDAR_ROW_SCHEMA = StructType([*TABLE_ROW_SCHEMA.fields, StructField("linked", StringType())])
 
 
 def table_rows(root: Element, cls: str, nth: int) -> list[tuple]:
@@ -197,6 +199,18 @@ def table_rows_pass(pages: DataFrame, cls: str, nth: int) -> DataFrame:
     return page_pass(pages, partial(table_rows, cls=cls, nth=nth), TABLE_ROW_SCHEMA)
 
 
+def calendar_rows(root: Element, cls: str) -> list[tuple]:
+    """Rows of the first table with class ``cls``, each followed by the third cell's text
+    of the row in the second table whose second cell has the same link as this row's
+    third cell (null if there is none)."""
+    linked: dict[str, list] = {}
+    for _, _, texts, hrefs, _, _ in table_rows(root, cls, 2):
+        if len(hrefs) > 1 and hrefs[1] is not None:
+            linked.setdefault(hrefs[1], []).append(texts[2] if len(texts) > 2 else None)
+    return [(*row, other) for row in table_rows(root, cls, 1)
+            for other in linked.get(row[3][2] if len(row[3]) > 2 else None, [None])]
+
+
 def element_value(root: Element, id_: str, attr: str) -> list[tuple]:
     node = root.find(id_=id_)
     if node is None or node.get(attr) is None:
@@ -247,6 +261,13 @@ def team_result_rows(root: Element) -> list[tuple]:
     return out
 
 
+def ranked_riders(root: Element) -> list[tuple]:
+    """(rank text, rider href, whether the rank is a team's) of a results page of
+    either kind."""
+    return [(rank, rider, False) for _, rank, rider in result_rows(root)] + [
+        (str(index), rider, True) for index, rider in team_result_rows(root)]
+
+
 def scoped_links(root: Element, scope: str, prefix: str) -> list[tuple]:
     """(pos from 0, href, trimmed text) of links under an element of class ``scope``."""
     out = []
@@ -308,6 +329,11 @@ def text_schema(*names: str) -> StructType:
 RESULT_ROW_SCHEMA = StructType([StructField("url", StringType()), StructField("seq", IntegerType()),
                                 StructField("rank", StringType()),
                                 StructField("rider_id", StringType())])
+RANKED_RIDER_SCHEMA = StructType([StructField("url", StringType()),
+                                  StructField("fetched_at", TimestampType()),
+                                  StructField("rank", StringType()),
+                                  StructField("rider_id", StringType()),
+                                  StructField("of_team", BooleanType())])
 TEAM_RESULT_SCHEMA = StructType([StructField("url", StringType()),
                                  StructField("team_index", IntegerType()),
                                  StructField("rider_id", StringType())])

@@ -4,11 +4,10 @@ Job outputs are Parquet (or CSV) datasets partitioned by race,
 ``<root>/event_id=<e>/event_year=<y>/``.  A run replaces exactly the races it
 processed and leaves every other race alone:
 
-* with an explicit list of processed races, each of their partitions is first
-  overwritten with nothing (so a race that came out empty is cleared), then the
-  job's rows for those races are appended;
-* without a list, Spark's dynamic partition overwrite replaces the races that
-  occur in the output.
+* Spark's dynamic partition overwrite replaces the races that occur in the
+  output, all in one job;
+* with an explicit list of processed races, the output is computed to its end
+  first, and processed races that came out empty are cleared last.
 
 All replacing is done by Spark's own overwrite of the partitions concerned.
 """
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gruppetto.session import materialize
+
 RACE_KEY = ["event_id", "event_year"]
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Characters Spark escapes as %XX in partition directory names.
@@ -65,21 +66,24 @@ def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None
     files in order rather than written by one task.
     """
     keys = list(keys)
-    if order_by:
-        df = (df.repartitionByRange(*keys, *order_by)
-              .sortWithinPartitions(*keys, *order_by))
-    if races is None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).format(fmt).save(root))
-        return
-    races = [tuple(r) for r in races]
     spark = df.sparkSession
-    data_schema = StructType([f for f in df.schema.fields if f.name not in keys])
-    for race in races:
-        (spark.createDataFrame([], data_schema).write.mode("overwrite").format(fmt)
-         .save(partition_path(root, keys, race)))
-    (df.where(_race_filter(races, keys)).write.mode("append").partitionBy(*keys)
-     .format(fmt).save(root))
+    if races is not None:
+        races = {tuple(r) for r in races}
+        kinds = StructType([df.schema[k] for k in keys])
+        wanted = spark.createDataFrame(sorted(races, key=str), kinds)
+        # Stored before anything is replaced: a job that fails leaves the old rows.
+        df = materialize(df.join(wanted, keys, "left_semi").select(df.columns))
+    ordered = df
+    if order_by:
+        ordered = (df.repartitionByRange(*keys, *order_by)
+                   .sortWithinPartitions(*keys, *order_by))
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).format(fmt).save(root))
+    if races is not None:
+        data_schema = StructType([f for f in df.schema.fields if f.name not in keys])
+        for race in races - {tuple(r) for r in df.select(*keys).distinct().collect()}:
+            (spark.createDataFrame([], data_schema).write.mode("overwrite").format(fmt)
+             .save(partition_path(root, keys, race)))
 
 
 def read_by_race(spark: SparkSession, root: str, schema: StructType, race: tuple,

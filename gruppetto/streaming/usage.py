@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from gruppetto.functions import shard_to_date
 from gruppetto.operators import usage
 from gruppetto.streaming.merge import read_or_empty, replace_partitions, same_keys
 
@@ -28,7 +29,7 @@ RESULT_SCHEMA = StructType([StructField("event_name", StringType()),
 def daily_page_user_counts(events: DataFrame) -> DataFrame:
     """Streaming distinct-user counts per date, event name and page."""
     rows = usage.engagement_rows(events)
-    pairs = (rows.select(F.to_date("event_date", "yyyyMMdd").alias("date"), "event_name",
+    pairs = (rows.select(shard_to_date("event_date").alias("date"), "event_name",
                          usage.url_path_and_query("page_location").alias("page"),
                          "user_pseudo_id")
              .dropDuplicates(["date", "event_name", "page", "user_pseudo_id"]))
@@ -36,7 +37,10 @@ def daily_page_user_counts(events: DataFrame) -> DataFrame:
 
 
 def merge_counts(updated: DataFrame, out_root: str) -> None:
-    """Replace the updated groups in the stored counts."""
+    """Replace the updated groups in the stored counts.
+
+    The batch is kept while it is merged, as each read would count again."""
+    updated = updated.persist()
     spark = updated.sparkSession
     stored = read_or_empty(spark, out_root, RESULT_SCHEMA)
     touched = updated.select("date").distinct()
@@ -44,6 +48,7 @@ def merge_counts(updated: DataFrame, out_root: str) -> None:
             .join(updated, same_keys(stored, updated, KEYS), "left_anti"))
     merged = kept.unionByName(updated.select(*RESULT_SCHEMA.fieldNames()))
     replace_partitions(merged, out_root, ["date"])
+    updated.unpersist()
 
 
 def daily_page_users_stream(events: DataFrame, out_root: str, checkpoint_location: str,
