@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,52 +155,70 @@ def _merge_in_step(pieces: list[bytes], width: int, known: Vocabulary) -> np.nda
     return tokens[:, :-1]
 
 
+def _encoded(batches: Iterator[pa.Array], known: Vocabulary) -> Iterator[pa.Array]:
+    pieces_of = regex.compile(PIECES).findall
+    parts_of = regex.compile("(" + "|".join(map(regex.escape, sorted(known.special, key=len, reverse=True)))
+                             + ")").split if known.special else lambda text: [text]
+    specials = {token: np.array([i], "<u4").tobytes() for token, i in known.special.items()}
+    ids = dict(specials)
+    for texts in batches:
+        for part in packed.slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", most=PIECE_BYTES):
+            split = []
+            for text in part.column("text").to_pylist():
+                parts = parts_of(text or "")
+                pieces = pieces_of(parts[0])
+                for token, rest in zip(parts[1::2], parts[2::2], strict=True):
+                    pieces.append(token)
+                    pieces += pieces_of(rest)
+                split.append(pieces)
+            if len(ids) > REMEMBERED:
+                ids = dict(specials)
+            new = list(set().union(*split).difference(ids))
+            ids.update(zip(new, merge_pieces([p.encode() for p in new], known), strict=True))
+            yield pa.array([b"".join(map(ids.__getitem__, pieces)) for pieces in split], pa.binary())
+
+
+def _decoder(known: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    lengths = np.array([len(t) for t in known.token_bytes])
+    begins = np.cumsum(lengths) - lengths
+    all_bytes = np.frombuffer(b"".join(known.token_bytes), np.uint8)
+
+    def text_of(tokens: bytes) -> str:
+        at = np.frombuffer(tokens, "<u4")
+        sizes = lengths[at]
+        shift = np.repeat(begins[at] - (np.cumsum(sizes) - sizes), sizes)
+        return all_bytes[np.arange(len(shift)) + shift].tobytes().decode("utf-8", "replace")
+
+    return lambda ids: pa.array([None if x is None else text_of(x) for x in ids.to_pylist()], pa.string())
+
+
 def encode(text: Column, known: Vocabulary) -> Column:
     """Token ids of a text column as binary, little-endian unsigned 32-bit integers
     one after the other (null: no ids).  Special tokens that stand in a text
     become their own ids."""
-
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces_of = regex.compile(PIECES).findall
-        parts_of = regex.compile("(" + "|".join(map(regex.escape, sorted(known.special, key=len, reverse=True)))
-                                 + ")").split if known.special else lambda text: [text]
-        ids = {token: np.array([i], "<u4").tobytes() for token, i in known.special.items()}
-        specials = dict(ids)
-        for texts in batches:
-            for part in packed.slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", most=PIECE_BYTES):
-                split = []
-                for text in part.column("text").to_pylist():
-                    parts = parts_of(text or "")
-                    pieces = pieces_of(parts[0])
-                    for token, rest in zip(parts[1::2], parts[2::2], strict=True):
-                        pieces.append(token)
-                        pieces += pieces_of(rest)
-                    split.append(pieces)
-                if len(ids) > REMEMBERED:
-                    ids = dict(specials)
-                new = list(set().union(*split).difference(ids))
-                ids.update(zip(new, merge_pieces([p.encode() for p in new], known), strict=True))
-                yield pa.array([b"".join(map(ids.__getitem__, pieces)) for pieces in split], pa.binary())
+        return _encoded(batches, known)
 
     return F.arrow_udf(encode_batches, "binary").asNondeterministic()(text)
 
 
 def decode(ids: Column, known: Vocabulary) -> Column:
     """The text of token ids that ``encode`` made (null: null)."""
-
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = np.array([len(t) for t in known.token_bytes])
-        begins = np.cumsum(lengths) - lengths
-        all_bytes = np.frombuffer(b"".join(known.token_bytes), np.uint8)
-
-        def text_of(tokens: bytes) -> str:
-            at = np.frombuffer(tokens, "<u4")
-            sizes = lengths[at]
-            shift = np.repeat(begins[at] - (np.cumsum(sizes) - sizes), sizes)
-            return all_bytes[np.arange(len(shift)) + shift].tobytes().decode("utf-8", "replace")
-
+        text_of = _decoder(known)
         for batch in batches:
             for part in packed.slices(pa.RecordBatch.from_arrays([batch], names=["ids"]), "ids"):
-                yield pa.array([None if x is None else text_of(x) for x in part.column("ids").to_pylist()], pa.string())
+                yield text_of(part.column("ids"))
 
     return F.arrow_udf(decode_batches, "string").asNondeterministic()(ids)
+
+
+def encode_and_decode(text: Column, known: Vocabulary) -> Column:
+    """``struct<ids, decoded>``: what ``encode`` makes of a text and what ``decode`` makes
+    of that, in one pass, so that a task needs only one Python worker."""
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        text_of = _decoder(known)
+        for ids in _encoded(batches, known):
+            yield pa.StructArray.from_arrays([ids, text_of(ids)], names=["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids: binary, decoded: string>").asNondeterministic()(text)

@@ -51,6 +51,8 @@ def slices(batch: pa.RecordBatch, *columns: str,
         stop = min(stop, start + SLICE_ROWS)
         yield batch.slice(start, stop - start)
         start = stop
+    # Spark keeps Python workers for later stages; what they hold would add up.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -42,8 +42,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     that they decode to."""
     known = byte_pairs.read_vocabulary()
     encoded = read_table(spark, root, "documents").select(
-        "doc_id", byte_pairs.encode(F.col("text"), known).alias("ids"))
-    return encoded.withColumn("decoded", byte_pairs.decode(F.col("ids"), known)).select(
+        "doc_id", byte_pairs.encode_and_decode(F.col("text"), known).alias("of")).select("doc_id", "of.*")
+    return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -16,11 +16,11 @@ def test_stages_on_odd_documents(spark, odd_dir):
 def test_each_stage_decides(spark, tmp_path):
     plain = ["The house stands near the old river and the children walk there with their friends every {} day of the year. "
              .format(w) * 3 + f"Nobody {w} else knows about {w} and {w}ish things in that {w} place." for w in
-             ("sunny", "rainy", "windy", "quiet", "happy", "lucky")]
+             ("sunny", "rainy", "windy", "quiet", "happy", "lucky", "brave", "tired")]
     leak = "which of these seven answers names the correct capital city of the small island state"
-    rows = [(i, t, "en", "a", len(t)) for i, t in enumerate(plain)]
+    rows = [(i, t, "en", "a", len(t)) for i, t in enumerate(plain[:6])]
     rows += [(10, plain[0], None, "a", 0), (11, "12 34 56", None, "a", 0), (12, None, None, None, None),
-             (13, plain[1] + " " + leak, "en", "a", 0), (14, plain[2].replace("place", "spot") + " password=8f3k29dk20fkq1", "en", "b", 0)]
+             (13, plain[6] + " " + leak, "en", "a", 0), (14, plain[7] + " password=8f3k29dk20fkq1", "en", "b", 0)]
     root = str(tmp_path)
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         os.path.join(root, "documents.parquet"))
