@@ -44,13 +44,14 @@ SEARCHED_BYTES, BUCKET_SUFFIXES, COMPARED_BYTES = 1 << 20, 20_000, 1 << 20
 
 
 def chosen_suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text, chosen position, first and last string begin it was chosen for, and the hash
-    of its next SHARED bytes; positions count from the beginning of their text."""
+    """Text, chosen position, first and last string begin it was chosen for, and the hashes
+    of its next SHARED bytes and of all these strings together; positions count from the
+    beginning of their text."""
     data, offsets = packed.text_bytes(texts)
     lengths = np.diff(offsets)
     strings = np.maximum(lengths - LENGTH + 1, 0)
     if not strings.any():
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     sums, inverse = packed.prefix_sums(data)
     seeds = np.arange(len(data) - SEED + 1)
     # Smallest hash first, then the leftmost; the low 28 bits hold the position.
@@ -68,7 +69,10 @@ def chosen_suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
     last = np.append(at[1:], len(owner)) - 1
     base = offsets[owner[at]]
     prefix = packed.span_hashes(sums, inverse, chosen[at], chosen[at] + SHARED)
-    return owner[at], chosen[at] - base, begins[at] - base, begins[last] - base, prefix.view(np.int64)
+    around = packed.span_hashes(sums, inverse, begins[at], begins[last] + LENGTH)
+    around = packed.mix(around + (chosen[at] - begins[at]).astype(np.uint64))
+    return (owner[at], chosen[at] - base, begins[at] - base, begins[last] - base, prefix.view(np.int64),
+            around.view(np.int64))
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +80,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in packed.slices(batch, "text", most=SEARCHED_BYTES):
             owner, *columns = chosen_suffixes(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), *map(pa.array, columns)],
-                                             names=["id", "suffix", "first", "last", "prefix"])
+                                             names=["id", "suffix", "first", "last", "prefix", "around"])
 
 
 def front_code(suffixes: list[bytes]) -> tuple[list[int], list[bytes]]:
@@ -234,9 +238,15 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     """
     id_type = texts.schema["id"].dataType.simpleString()
     suffixes = materialize(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(
-        _suffixes, f"id {id_type}, suffix bigint, first bigint, last bigint, prefix bigint"))
-    often = suffixes.groupBy("prefix").count().where("count > 1")
-    held = materialize(suffixes.join(often, "prefix", "left_semi").groupBy("id").agg(
+        _suffixes, f"id {id_type}, suffix bigint, first bigint, last bigint, prefix bigint, around bigint"))
+    # Where all strings around a suffix stand elsewhere in the same way, all are repeated;
+    # one of these places stands for the others when suffixes are compared.
+    places = materialize(suffixes.groupBy("prefix", "around").agg(
+        F.min(F.struct("id", "first", "last", "suffix")).alias("one"), F.count("*").alias("n")))
+    whole = suffixes.join(places.where("n > 1"), ["prefix", "around"], "left_semi").select(
+        "id", F.col("first").cast("int").alias("begin"), (F.col("last") + LENGTH).cast("int").alias("end"))
+    often = places.groupBy("prefix").count().where("count > 1")
+    held = materialize(places.join(often, "prefix", "left_semi").select("one.*", "prefix").groupBy("id").agg(
         F.collect_list(F.struct("suffix", "first", "last", "prefix")).alias("suffixes")))
     total = held.agg(F.sum(F.size("suffixes"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_SUFFIXES))
@@ -245,7 +255,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     schema = texts.sparkSession.createDataFrame([], kind).toArrow().schema
     return (texts.join(ids, "id", "left_semi").join(held, "id")
             .mapInArrow(lambda b: _sorted_runs(b, buckets, schema), kind)
-            .groupBy("bucket").applyInArrow(_merge_bucket, f"id {id_type}, begin int, end int"))
+            .groupBy("bucket").applyInArrow(_merge_bucket, f"id {id_type}, begin int, end int").union(whole))
 
 
 def _without(text: Column, stretches: Column) -> Column:
