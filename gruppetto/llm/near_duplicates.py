@@ -8,6 +8,10 @@ points that lie below the shingle's count, and each signature register keeps the
 earliest point dealt to it.  Two registers agree with a probability equal to the
 overlap of the two bags.  Bands of registers make buckets, and the real bags
 decide on each candidate pair.
+
+Where a bucket still holds several groups after its first document was compared with
+the others, all pairs across groups that can be alike are found exactly: of two such
+bags, the rarest elements of one surely meet the rarest elements of the other.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 #: Bytes of text that a task works on at once.
 SLICE_BYTES = 2 << 20
+#: Counters that tell rare shingles from frequent ones; several shingles share one.
+COUNTERS, COUNTER_RUN = 1 << 20, 1 << 14
 
 
 def bag_signatures(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray,
@@ -133,6 +139,87 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_alike, pairs.select("a", "b").schema)
 
 
+def _elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of every shingle; the second and later ones of a kind in a text
+    have hashes of their own, so that bags can be compared as sets."""
+    keys, counts = _bag(texts)
+    at = np.repeat(np.arange(len(keys)), counts)
+    earlier = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = keys[at] & np.uint64((1 << 48) - 1)
+    return packed.mix(hashes + packed.mix(earlier.astype(np.uint64))), (keys[at] >> np.uint64(48)).astype(np.int64)
+
+
+def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many elements fall on each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for part in packed.slices(batch, "text", most=SLICE_BYTES):
+            elements, _ = _elements(part.column("text"))
+            counts += np.bincount((elements % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    held = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["counter", "n"])
+
+
+def _levels(table: pa.Table) -> pa.Table:
+    """A byte for each of a run of counters, which grows with the logarithm of its count."""
+    levels = np.zeros(COUNTER_RUN, np.uint8)
+    levels[table["counter"].to_numpy() % COUNTER_RUN] = np.minimum(8 * np.log2(1 + table["n"].to_numpy()), 255)
+    return pa.table({"run": table["run"][:1], "levels": pa.array([levels.tobytes()])})
+
+
+def rarest(elements: np.ndarray, texts: np.ndarray, n_texts: int,
+           usage: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Elements and texts that decide whether two bags can be alike, rare ones first,
+    and which of them count when the other bag is at least as large.
+
+    Two bags of 0.8 or more share so many elements that, both in the same order, they
+    have one in common before either has passed as many as it may lack.
+    """
+    order = np.lexsort((elements, usage[(elements % np.uint64(COUNTERS)).astype(np.int64)], texts))
+    elements, texts = elements[order], texts[order]
+    sizes = np.bincount(texts, minlength=n_texts)
+    place = np.arange(len(texts)) - (np.cumsum(sizes) - sizes)[texts]
+    lacking, lacking_of_smaller = (
+        (sizes - np.ceil(least * sizes - 1e-6))[texts] for least in (SIMILARITY, 2 * SIMILARITY / (1 + SIMILARITY)))
+    kept = place <= lacking
+    return elements[kept], texts[kept], (place <= lacking_of_smaller)[kept]
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], usage: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in packed.slices(batch, "text", most=SLICE_BYTES):
+            elements, texts, smaller = rarest(*_elements(part.column("text")), part.num_rows, usage)
+            at = pa.array(texts)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(at) for c in ("id", "root", "shingles")), pa.array(elements.view(np.int64)),
+                 pa.array(smaller)], names=["id", "root", "shingles", "element", "smaller"])
+
+
+def _pairs_across(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of ``members (id, root, shingles)`` with different roots,
+    among them all whose texts are alike."""
+    id_type = members.schema["id"].dataType.simpleString()
+    texts = documents.join(broadcast_if_small(members), "id")
+    counted = texts.select("text").mapInArrow(_usage, "counter bigint, n bigint").groupBy("counter").agg(
+        F.sum("n").alias("n")).withColumn("run", F.expr(f"counter div {COUNTER_RUN}"))
+    usage = np.zeros((COUNTERS // COUNTER_RUN, COUNTER_RUN), np.uint8)
+    for row in counted.groupBy("run").applyInArrow(_levels, "run bigint, levels binary").collect():
+        usage[row["run"]] = np.frombuffer(row["levels"], np.uint8)
+    usage = usage.ravel()
+    found = materialize(texts.select("id", "root", "shingles", "text").mapInArrow(
+        lambda b: _rarest(b, usage), f"id {id_type}, root {id_type}, shingles bigint, element bigint, smaller boolean"))
+    mixed = found.groupBy("element").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    found = materialize(found.join(mixed.select("element"), "element", "left_semi"))
+    # By way of the other roots, so that members of one large group never meet each other.
+    roots = found.select("element", F.col("root").alias("other")).distinct()
+    smaller = found.where("smaller").join(roots, "element").where("root <> other").select(
+        "element", "other", F.col("id").alias("a"), F.col("shingles").alias("size"))
+    larger = found.select("element", F.col("root").alias("other"), F.col("id").alias("b"), "shingles")
+    return (smaller.join(larger, ["element", "other"])
+            .where(f"(size < shingles or size = shingles and a < b) and size >= {SIMILARITY} * shingles")
+            .select("a", "b").distinct())
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """``(id_column, group_id, exact_copy)``: one row for every id with the group
@@ -140,10 +227,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id",
     a document with a smaller id has the very same text.
 
     Exact copies are joined first, and one of them stands for all.  In each bucket
-    the document with the smallest id is compared with the others, so a bucket
-    never turns into all its pairs.  Documents unlike that first one may still be
-    like each other: they meet again in the buckets of every two bands, which hold
-    few documents below the similarity, and are compared with the first one there.
+    the document with the smallest id is compared with the others, so a bucket of
+    near copies never turns into all its pairs.  Documents unlike that first one, in
+    size or in words, may still be like each other: if a bucket then holds more than one
+    group, its documents are compared with those of other groups that can be like them.
     A document without words (null, empty) is its own group.  Repeated rows of an id
     count as one document; rows without an id are left out.
     """
@@ -155,15 +242,20 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id",
     first = materialize(signed.where("shingles > 0").groupBy("copy").agg(F.min("id").alias("first")))
     distinct = signed.join(first.select(F.col("first").alias("id"), "copy"), ["id", "copy"], "left_semi")
     pairs = materialize(_with_first(distinct.select("id", "shingles", F.explode("bands").alias("bucket"))))
-    links = materialize(_linked(pairs, documents))
-    unlike = pairs.join(links, ["a", "b"], "left_anti")
-    crowd = materialize(unlike.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    two_bands = F.expr("flatten(transform(bands, (x, i) -> transform(slice(bands, i + 2, size(bands)), "
-                       "y -> xxhash64(x, y))))")
-    again = _with_first(distinct.join(crowd, "id", "left_semi").select(
-        "id", "shingles", F.explode(two_bands).alias("bucket")))
-    links = links.union(materialize(_linked(materialize(again.join(pairs, ["a", "b"], "left_anti")), documents)))
-    groups = connected_components(links).toDF("first", "component")
+    near = connected_components(_linked(pairs, documents)).toDF("id", "component")
+    rooted = materialize(distinct.join(near, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("root"), "shingles", "bands"))
+    banded = rooted.select("id", "root", F.explode("bands").alias("bucket"))
+    mixed = banded.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    crowd = banded.join(mixed, "bucket", "left_semi").select("id").distinct()
+    members = materialize(rooted.join(crowd, "id", "left_semi").select("id", "root", "shingles").dropDuplicates(["id"]))
+    across = materialize(_linked(materialize(_pairs_across(members, documents)), documents))
+    for side in "ab":
+        across = across.join(members.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side)
+    joined = connected_components(across.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF(
+        "root", "component")
+    groups = rooted.select("id", "root").distinct().join(joined, "root", "left").select(
+        F.col("id").alias("first"), F.coalesce("component", "root").alias("component"))
     copies = signed.join(first, "copy", "left").groupBy("id").agg(
         F.min(F.coalesce("first", "id")).alias("first")).join(groups, "first", "left")
     return copies.select(F.col("id").alias(id_column), F.coalesce("component", "first").alias("group_id"),

@@ -62,6 +62,21 @@ def test_empty_table(spark):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_pair_behind_abridged_versions(spark):
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(300)]
+    texts = {}
+    for k in range(60):  # each lacks 30 of every 100 words
+        start = [rng.randrange(70) for _ in range(3)]
+        texts[k] = " ".join(w for i, w in enumerate(words) if not 0 <= i % 100 - start[i // 100] < 30)
+    texts[100] = " ".join(words)
+    texts[101] = " ".join("other" if i in (50, 150, 250) else w for i, w in enumerate(words))
+    found = near.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    got = {r.doc_id: r.group_id for r in found.collect()}
+    assert got[101] == 100
+    assert got == groups_of(texts)
+
+
 def test_registers_agree_as_often_as_bags_overlap():
     hashes = np.arange(1, 61, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     left, right = np.arange(60) % 7 + 1, np.arange(60) % 5 + 1
