@@ -77,6 +77,22 @@ def test_pair_behind_abridged_versions(spark):
     assert got == groups_of(texts)
 
 
+def test_pair_among_a_thousand_variants(spark):
+    rng = random.Random(8)
+
+    def variant(k):
+        """500 words, one of every 50 changed; two of these overlap by about 0.7."""
+        changed = {50 * block + rng.randrange(50) for block in range(10)}
+        return [f"v{k}" if i in changed else f"w{i}" for i in range(500)]
+
+    made = [variant(k) for k in range(1000)]
+    made.append(["other" if i % 100 == 7 else w for i, w in enumerate(made[700])])
+    texts = {k: " ".join(words) for k, words in enumerate(made)}
+    assert 0.87 < overlap(bag(texts[700]), bag(texts[1000])) < 0.93
+    found = near.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == {k: min(k, 700) if k == 1000 else k for k in texts}
+
+
 def test_registers_agree_as_often_as_bags_overlap():
     hashes = np.arange(1, 61, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     left, right = np.arange(60) % 7 + 1, np.arange(60) % 5 + 1
