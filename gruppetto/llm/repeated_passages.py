@@ -13,6 +13,10 @@ It keeps for every waiting suffix how much it shares with the last one taken, so
 byte known to be equal is compared again, and these shared lengths part the merged
 order into groups of equal beginnings.  In a group, windows of 400 bytes around the
 suffixes that are equal at the same distance are the repeated strings.
+
+A beginning with very many different surroundings, such as a licence text in a third
+of all documents, would crowd one task.  The strings around its suffixes are counted
+by their hashes instead, which adds up before anything is sent on.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ SHARED = LENGTH - RUN + 1
 #: Bytes searched for suffixes at once, suffixes merged in one task, about, and bytes
 #: compared at once; every byte takes some hundred bytes of memory meanwhile.
 SEARCHED_BYTES, BUCKET_SUFFIXES, COMPARED_BYTES = 1 << 20, 20_000, 1 << 20
+#: Different surroundings of one beginning that are still merged in one task.
+MERGED_PLACES = 2_000
 
 
 def chosen_suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -231,6 +237,53 @@ def _merge_bucket(table: pa.Table) -> pa.Table:
                      "begin": pa.array(begins, pa.int32()), "end": pa.array(ends, pa.int32())})
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each suffix, the hashes of all strings it was chosen for, from ``first`` on."""
+    for batch in batches:
+        for part in packed.slices(batch, "text", most=SEARCHED_BYTES):
+            data, offsets = packed.text_bytes(part.column("text"))
+            found = part.column("suffixes")
+            owner = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(found).to_numpy())
+            first, last = (pa.compute.struct_field(found.flatten(), c).to_numpy() for c in ("first", "last"))
+            ends = np.cumsum(last - first + 1)
+            begins = np.arange(ends[-1]) + np.repeat(offsets[owner] + last + 1 - ends, last - first + 1)
+            hashes = packed.span_hashes(*packed.prefix_sums(data), begins, begins + LENGTH)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(owner)), pa.array(first), pa.ListArray.from_arrays(
+                    pa.array(np.append(0, ends).astype(np.int32)), pa.array(hashes.view(np.int64)))],
+                names=["id", "first", "strings"])
+
+
+def _counted_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(id, begin, end)`` around those ``places`` where strings stand elsewhere too."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    held = materialize(_by_text(places))
+    strings = materialize(texts.join(broadcast_if_small(held.select("id")), "id", "left_semi").join(held, "id").mapInArrow(
+        _strings, f"id {id_type}, first bigint, strings array<bigint>"))
+    again = materialize(strings.select(F.explode("strings").alias("string")).groupBy("string").count()
+                        .where("count > 1").select("string"))
+    # All strings of a place share its suffix's beginning, so they leave no gap.
+    return (strings.select("id", "first", F.posexplode("strings").alias("at", "string"))
+            .join(broadcast_if_small(again), "string", "left_semi")
+            .groupBy("id", "first").agg(F.min("at").alias("least"), F.max("at").alias("most"))
+            .select("id", F.expr("int(first + least)").alias("begin"), F.expr(f"int(first + most + {LENGTH})").alias("end")))
+
+
+def _by_text(places: DataFrame) -> DataFrame:
+    return places.select("one.*", "prefix").groupBy("id").agg(
+        F.collect_list(F.struct("suffix", "first", "last", "prefix")).alias("suffixes"))
+
+
+def merged_and_counted(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places whose beginning stands in few different surroundings, and in very many;
+    those whose beginning has no other surroundings are in neither."""
+    often = materialize(places.groupBy("prefix").count().where("count > 1"))
+    crowded = broadcast_if_small(often.where(F.col("count") > MERGED_PLACES).select("prefix"))
+    few = often.where(F.col("count") <= MERGED_PLACES)
+    return (places.join(crowded, "prefix", "left_anti").join(few, "prefix", "left_semi"),
+            places.join(crowded, "prefix", "left_semi"))
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """``(id, begin, end)``: stretches of ``texts (id, text)`` covered by repeated strings.
 
@@ -245,9 +298,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         F.min(F.struct("id", "first", "last", "suffix")).alias("one"), F.count("*").alias("n")))
     whole = suffixes.join(places.where("n > 1"), ["prefix", "around"], "left_semi").select(
         "id", F.col("first").cast("int").alias("begin"), (F.col("last") + LENGTH).cast("int").alias("end"))
-    often = places.groupBy("prefix").count().where("count > 1")
-    held = materialize(places.join(often, "prefix", "left_semi").select("one.*", "prefix").groupBy("id").agg(
-        F.collect_list(F.struct("suffix", "first", "last", "prefix")).alias("suffixes")))
+    merged, counted = merged_and_counted(places)
+    held = materialize(_by_text(merged))
     total = held.agg(F.sum(F.size("suffixes"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_SUFFIXES))
     ids = broadcast_if_small(held.select("id"))
@@ -255,7 +307,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     schema = texts.sparkSession.createDataFrame([], kind).toArrow().schema
     return (texts.join(ids, "id", "left_semi").join(held, "id")
             .mapInArrow(lambda b: _sorted_runs(b, buckets, schema), kind)
-            .groupBy("bucket").applyInArrow(_merge_bucket, f"id {id_type}, begin int, end int").union(whole))
+            .groupBy("bucket").applyInArrow(_merge_bucket, f"id {id_type}, begin int, end int")
+            .union(_counted_stretches(texts, counted)).union(whole))
 
 
 def _without(text: Column, stretches: Column) -> Column:

@@ -23,8 +23,9 @@ def without_repeats(texts):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_matches_every_string(spark, seed):
+@pytest.mark.parametrize(("seed", "merged"), [(1, 2_000), (2, 2_000), (2, 3)])
+def test_matches_every_string(spark, monkeypatch, seed, merged):
+    monkeypatch.setattr(passages, "MERGED_PLACES", merged)
     rng = random.Random(seed)
 
     def made(n):
@@ -43,6 +44,21 @@ def test_matches_every_string(spark, seed):
         [(t or "").encode() for t in texts])
 
 
+def test_no_task_merges_a_passage_of_very_many_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    footer = "".join(rng.choice("abcdefgh ") for _ in range(600))
+    texts = [f"{rng.random()} " * 12 + footer + f" {rng.random()}" * 12 for _ in range(300)]
+    merged = []
+    by_text = passages._by_text
+    monkeypatch.setattr(passages, "MERGED_PLACES", 100, raising=False)
+    monkeypatch.setattr(passages, "_by_text", lambda places: merged.append(
+        places.groupBy("prefix").count().agg({"count": "max"}).first()[0]) or by_text(places))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(passages.remove_repeated(df).collect())
+    assert [bytes(r.kept) for r in found] == [kept for *_, kept in without_repeats([t.encode() for t in texts])]
+    assert (merged[0] or 0) <= 100 < merged[1]
+
+
 def test_empty_table(spark):
     assert passages.remove_repeated(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
