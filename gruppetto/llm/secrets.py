@@ -1,7 +1,8 @@
 """Secrets in texts: passwords, access keys and tokens.
 
 A candidate is a word with a run of twelve or more letters, digits and signs of
-base 64 that has a digit.  Most candidates are harmless: card and order numbers,
+base 64 that has a digit or a known format, or whatever follows a key name such as
+``password=``, however short and with any signs.  Most candidates are harmless: card and order numbers,
 addresses, file names.  A random forest tells them apart by length, how characters
 follow each other, how much of the value dictionary words make up, whether it
 stands in a path, and the words next to it.
@@ -25,12 +26,19 @@ VALUE = r"[A-Za-z0-9+/_\-]{12,}"
 TRAINING_ROWS, TREES, DEPTH = 20_000, 30, 8
 REPLACEMENT = "[SECRET]"
 
+KEY_NAME = r"(?i:pass(?:word|wd)?|pwd|token|secret|api_?key|access_?key|credential)s?"
+#: A key name and its value: in quotes up to the closing one, else up to the next space
+#: without closing punctuation.
+ASSIGNED = KEY_NAME + r"""["']?\s*[:=]+\s*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"':=]\S*?)["'`,;.)\]}>]*(?=\s|$))"""
+
 #: Formats whose meaning is known: what marks a secret, and what looks like one but isn't.
 SECRET_FORMATS = {
-    "key name": r"(?i)(pass(word|wd)?|pwd|token|secret|api_?key|access_?key|credential)s?[\"']?\s*[:=]",
+    "key name": KEY_NAME + r"[\"']?\s*[:=]",
     "cloud access key": r"(^|[^A-Za-z0-9])(AKIA|ASIA)[A-Z0-9]{16}($|[^A-Za-z0-9])",
     "forge token": r"(^|[^A-Za-z0-9])gh[pousr]_[A-Za-z0-9]{36}",
 }
+#: Values that are candidates: those with a digit, and formats that may have none.
+MARKED = r"[0-9]|(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}"
 HARMLESS_FORMATS = {
     "number": r"^[^A-Za-z]*$",
     "mail address": r"@[A-Za-z0-9.\-]+\.[a-z]{2,}",
@@ -53,15 +61,21 @@ def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str
     what that word has before the value, and the last real word or key before it."""
     words = documents.select(F.col(id_column).alias("id"), word_list(F.col(text_column)).alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.when(
-        (F.length(w) >= 12) & w.rlike("[0-9]") & w.rlike(VALUE), i)), lambda i: i.isNotNull())
+        (F.length(w) >= 12) & w.rlike(MARKED) & w.rlike(VALUE), i)), lambda i: i.isNotNull())
     found = words.withColumn("at", F.explode(places))
     earlier = [F.when(F.col("at") >= k, F.get("words", F.col("at") - k)).otherwise("") for k in (1, 2)]
     found = found.select("id", F.get("words", "at").alias("word"), *[e.alias(f"w{k}") for k, e in enumerate(earlier, 1)])
-    return (found.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({VALUE})"), F.lit(1))))
-            .where(F.col("value").rlike("[0-9]"))
+    found = (found.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({VALUE})"), F.lit(1))))
+            .where(F.col("value").rlike(MARKED))
             .select("id", "word", "value", _plain(F.expr("substring_index(word, value, 1)")).alias("key"),
                     _plain(F.when(F.col("w1").rlike("[A-Za-z]"), F.col("w1")).otherwise(F.col("w2"))).alias("before"),
                     F.concat_ws(" ", "w2", "w1", "word").alias("context")))
+    assigned = documents.select(F.col(id_column).alias("id"), F.explode(
+        F.regexp_extract_all(F.col(text_column), F.lit(ASSIGNED), F.lit(0))).alias("word"))
+    value = F.concat(*[F.regexp_extract("word", ASSIGNED, k) for k in (1, 2, 3)])
+    return found.union(assigned.select(
+        "id", "word", value.alias("value"), _plain(F.regexp_extract("word", KEY_NAME, 0)).alias("key"),
+        F.lit("").alias("before"), F.col("word").alias("context")).where("value <> ''"))
 
 
 def _plain(word: Column) -> Column:
@@ -99,12 +113,14 @@ def with_features(found: DataFrame, known: DataFrame) -> DataFrame:
 
 def known_findings(found: DataFrame) -> DataFrame:
     """Candidates of a known format with ``label``: 1 for a secret, 0 for another
-    value; candidates of no known format are left out."""
+    value; candidates of no known format are left out.  An ordinary word after a key
+    name, as in "the secret: patience", is no secret."""
     def fits(formats: dict[str, str]) -> Column:
         return F.col("context").rlike("|".join(f"({p})" for p in formats.values()))
     secret = fits(SECRET_FORMATS)
     harmless = F.col("word").rlike("|".join(f"({p})" for p in HARMLESS_FORMATS.values()))
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    ordinary = F.col("value").rlike("^[A-Za-z]?[a-z]*$") & ((F.col("dictionary") == 1) | (F.col("length") < 3))
+    return found.withColumn("label", F.when(ordinary, 0.0).when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
 def train_filter(findings: DataFrame, seed: int = 7) -> PipelineModel:
@@ -155,7 +171,12 @@ def without_secrets(documents: DataFrame, found: DataFrame, id_column: str = "do
     ``[SECRET]``, longer ones first; all other columns and rows stay as they are."""
     values = broadcast_if_small(materialize(found.groupBy(F.col(id_column).alias("_secrets_of")).agg(
         F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False)["value"].alias("_secrets"))))
-    text = F.coalesce(F.aggregate("_secrets", F.col(text_column), lambda t, v: F.replace(t, v, F.lit(REPLACEMENT))),
+    def whole(value: Column) -> Column:
+        """Pattern of a value that is not part of a longer word."""
+        quoted = F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+        return F.concat(F.lit("(?<![A-Za-z0-9])\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])"))
+    text = F.coalesce(F.aggregate("_secrets", F.col(text_column),
+                                  lambda t, v: F.regexp_replace(t, whole(v), F.lit(REPLACEMENT))),
                       F.col(text_column))
     return documents.join(values, F.col(id_column) == F.col("_secrets_of"), "left").select(
         *[text.alias(c) if c == text_column else documents[c] for c in documents.columns])
