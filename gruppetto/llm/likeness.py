@@ -132,7 +132,7 @@ def _deal(batches: Iterator[pa.RecordBatch], known: Counts, buckets: int, schema
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rest = ((rest * np.uint64(2) + odd) & np.uint64(0xFFFFFFFF)).astype("<u4")[order]
             owner = (owner * 2 + is_wanted[owner]).astype("<u4")[order]
-            counts = np.minimum(counts, 65535).astype("<u2")[order]
+            counts = counts.astype("<u4")[order]
             for b in np.flatnonzero(np.diff(cuts)).tolist():
                 s = slice(cuts[b], cuts[b + 1])
                 rows.append({"bucket": b, "slice": number, "grams": rest[s].tobytes(), "owners": owner[s].tobytes(),
@@ -148,7 +148,7 @@ def _score_bucket(table: pa.Table, known: Counts) -> pa.Table:
     if not dealt.num_rows:
         return through
     grams, owner, own = (np.frombuffer(b"".join(dealt[c].to_pylist()), kind)
-                         for c, kind in (("grams", "<u4"), ("owners", "<u4"), ("counts", "<u2")))
+                         for c, kind in (("grams", "<u4"), ("owners", "<u4"), ("counts", "<u4")))
     order = np.argsort(grams, kind="stable")
     first = np.flatnonzero(np.append(True, grams[order][1:] != grams[order][:-1]))
     of_gram = np.empty(len(grams), np.int32)
@@ -159,7 +159,7 @@ def _score_bucket(table: pa.Table, known: Counts) -> pa.Table:
     losses = known.losses(grams.astype(np.uint64), wanted, others, own.astype(np.int64), is_wanted)
     owners, sums, start = [], [], 0
     for size in pa.compute.binary_length(dealt["counts"]).to_pylist():
-        part = slice(start, start + size // 2)
+        part = slice(start, start + size // 4)
         texts, at = np.unique(owner[part] >> 1, return_inverse=True)
         owners.append(texts.astype("<u4").tobytes())
         sums.append(np.bincount(at, losses[part]).astype("<f4").tobytes())

@@ -51,6 +51,14 @@ def test_matches_plain_counts(spark, monkeypatch, frequent):
         assert row.difference == (None if expected[row.doc_id] is None else pytest.approx(expected[row.doc_id], abs=1e-4))
 
 
+def test_pair_repeated_very_often_in_one_text(spark, monkeypatch):
+    monkeypatch.setattr(likeness, "FREQUENT", 2.0)
+    texts = {1: "0 " * 200_000, 2: "0 0 0 1", 3: "1 2 3"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = likeness.loss_difference(df, spark.createDataFrame([(2,)], "doc_id long")).collect()
+    assert {r.doc_id: r.difference for r in found} == pytest.approx(differences(texts, {2}), rel=1e-4, abs=1e-4)
+
+
 def test_nothing_wanted_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b c"), (2, "a b d")], "doc_id long, text string")
     assert likeness.loss_difference(df, df.limit(0)).count() == 2
