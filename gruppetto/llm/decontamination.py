@@ -44,10 +44,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     words matches only a document of just these words.  Repeated rows count once;
     rows without an id are left out.  No items or no documents give no rows.
     """
+    # Different texts may share an id, so each is searched under a key of its own.
     items = materialize(
         benchmark.where(F.col(item_column).isNotNull())
         .select(F.col(item_column).alias("item"), F.array_distinct(shingles(F.col(item_text_column))).alias("shingles"))
-        .where("size(shingles) > 0").dropDuplicates(["item"]))
+        .where("size(shingles) > 0").withColumn("item", F.struct("item", F.xxhash64("shingles").alias("text")))
+        .dropDuplicates(["item"]))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     signs = broadcast_if_small(materialize(min_hashes(items)))
     seen = texts.select("id", F.explode(shingles(F.col("text"))).alias("hash"))
@@ -56,7 +58,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
         .where("found >= needed").select("id", "item"))
     whole = texts.join(broadcast_if_small(near), "id").select("id", "item", shingles(F.col("text")).alias("found"))
     share = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
-    return (whole.join(items, "item").select("id", "item", share.alias("containment"))
+    return (whole.join(items, "item").select("id", "item.item", share.alias("containment"))
             .where(F.col("containment") >= CONTAINMENT)
             .groupBy("id", "item").agg(F.max("containment").alias("containment"))
             .toDF(id_column, item_column, "containment"))

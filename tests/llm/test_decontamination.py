@@ -44,3 +44,11 @@ def test_empty_tables(spark):
     assert leaked_items(documents, items).count() == 1
     assert leaked_items(documents, items.limit(0)).count() == 0
     assert leaked_items(documents.limit(0), items).count() == 0
+
+
+def test_different_texts_of_one_item_id(spark):
+    texts = ["one two three four five six seven", "red green blue white black brown grey"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, t) for t in texts], "item_id long, text string")
+    found = leaked_items(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 7)]
