@@ -13,9 +13,12 @@ from gruppetto.llm import (
     byte_pairs,
     decontamination,
     languages,
+    licenses,
     likeness,
+    phrases,
     quality,
     repeated_passages,
+    vector_codes,
 )
 from gruppetto.llm import near_duplicates as near
 from gruppetto.llm import secrets as secret_scan
@@ -76,3 +79,31 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """What is left of each document without strings of 400 bytes that stand elsewhere too."""
     kept = repeated_passages.remove_repeated(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fixed_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that speak most for a fixed expression."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or quoted in each document; the columns with ``base`` and the places
+    are those of the four most common names alone."""
+    known = [*licenses.NAMES, *licenses.NOTICES]
+    found = licenses.find_licenses(read_table(spark, root, "documents").select("doc_id", "text"), known).select(
+        "doc_id", "licenses.n_words", "licenses.places")
+    starts = F.flatten(F.slice("places", 1, len(licenses.NAMES)))["start"]
+    shares = F.flatten("places")["share"]
+    return found.select(
+        "doc_id", F.col("n_words").cast("bigint").alias("n_words"), F.size(starts).cast("bigint").alias("n_base"),
+        F.array_min(starts).cast("bigint").alias("first_word"), F.array_max(starts).cast("bigint").alias("last_word"),
+        licenses.labels_of(F.col("places"), licenses.NAMES).alias("base_labels"),
+        licenses.labels_of(F.col("places"), known).alias("labels"),
+        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A code of 16 bytes for each embedding, and how far it is from what it stands for."""
+    coded, books = vector_codes.vector_codes(read_table(spark, root, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
