@@ -40,6 +40,8 @@ COVERED_PERCENT = 100
 MAP_BITS = 25
 #: Parts of a language's phrases that are ranked on their own first.
 PARTS = 64
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 1 << 20
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS)] = True
@@ -76,7 +78,7 @@ def _spelled(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in packed.slices(batch, "text"):
+        for part in packed.slices(batch, "text", most=SLICE_BYTES):
             _, ids, texts, data, begins, ends = _words(part)
             found, first, counts = np.unique(ids, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -95,7 +97,7 @@ def _relation(places: np.ndarray, ids: np.ndarray, frequent: np.ndarray) -> pa.R
 
 def _word_occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in packed.slices(batch, "text"):
+        for part in packed.slices(batch, "text", most=SLICE_BYTES):
             places, ids, *_ = _words(part)
             yield _relation(places, ids, frequent)
 
