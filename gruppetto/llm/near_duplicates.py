@@ -170,7 +170,7 @@ def _levels(table: pa.Table) -> pa.Table:
 def rarest(elements: np.ndarray, texts: np.ndarray, n_texts: int,
            usage: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Elements and texts that decide whether two bags can be alike, rare ones first,
-    and which of them count when the other bag is at least as large.
+    and the place of each element in the order of its bag.
 
     Two bags of 0.8 or more share so many elements that, both in the same order, they
     have one in common before either has passed as many as it may lack.
@@ -179,20 +179,18 @@ def rarest(elements: np.ndarray, texts: np.ndarray, n_texts: int,
     elements, texts = elements[order], texts[order]
     sizes = np.bincount(texts, minlength=n_texts)
     place = np.arange(len(texts)) - (np.cumsum(sizes) - sizes)[texts]
-    lacking, lacking_of_smaller = (
-        (sizes - np.ceil(least * sizes - 1e-6))[texts] for least in (SIMILARITY, 2 * SIMILARITY / (1 + SIMILARITY)))
-    kept = place <= lacking
-    return elements[kept], texts[kept], (place <= lacking_of_smaller)[kept]
+    kept = place <= (sizes - np.ceil(SIMILARITY * sizes - 1e-6))[texts]
+    return elements[kept], texts[kept], place[kept]
 
 
 def _rarest(batches: Iterator[pa.RecordBatch], usage: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in packed.slices(batch, "text", most=SLICE_BYTES):
-            elements, texts, smaller = rarest(*_elements(part.column("text")), part.num_rows, usage)
+            elements, texts, place = rarest(*_elements(part.column("text")), part.num_rows, usage)
             at = pa.array(texts)
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c).take(at) for c in ("id", "root", "shingles")), pa.array(elements.view(np.int64)),
-                 pa.array(smaller)], names=["id", "root", "shingles", "element", "smaller"])
+                 pa.array(place)], names=["id", "root", "shingles", "element", "place"])
 
 
 def _pairs_across(members: DataFrame, documents: DataFrame) -> DataFrame:
@@ -207,16 +205,19 @@ def _pairs_across(members: DataFrame, documents: DataFrame) -> DataFrame:
         usage[row["run"]] = np.frombuffer(row["levels"], np.uint8)
     usage = usage.ravel()
     found = materialize(texts.select("id", "root", "shingles", "text").mapInArrow(
-        lambda b: _rarest(b, usage), f"id {id_type}, root {id_type}, shingles bigint, element bigint, smaller boolean"))
+        lambda b: _rarest(b, usage), f"id {id_type}, root {id_type}, shingles bigint, element bigint, place bigint"))
     mixed = found.groupBy("element").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     found = materialize(found.join(mixed.select("element"), "element", "left_semi"))
     # By way of the other roots, so that members of one large group never meet each other.
     roots = found.select("element", F.col("root").alias("other")).distinct()
-    smaller = found.where("smaller").join(roots, "element").where("root <> other").select(
-        "element", "other", F.col("id").alias("a"), F.col("shingles").alias("size"))
-    larger = found.select("element", F.col("root").alias("other"), F.col("id").alias("b"), "shingles")
+    smaller = found.where(f"shingles - place >= {2 * SIMILARITY / (1 + SIMILARITY)} * shingles - 1e-6").join(
+        roots, "element").where("root <> other").select(
+        "element", "other", F.col("id").alias("a"), F.col("shingles").alias("size"), F.col("place").alias("passed"))
+    larger = found.select("element", F.col("root").alias("other"), F.col("id").alias("b"), "shingles", "place")
+    # From their first common element on, both bags must still have what they need to share.
+    shared = f"{SIMILARITY / (1 + SIMILARITY)} * (size + shingles) - 1e-6"
     return (smaller.join(larger, ["element", "other"])
-            .where(f"(size < shingles or size = shingles and a < b) and size >= {SIMILARITY} * shingles")
+            .where(f"(size < shingles or size = shingles and a < b) and size - passed >= {shared} and shingles - place >= {shared}")
             .select("a", "b").distinct())
 
 
