@@ -7,6 +7,7 @@ at once, so that no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,6 +54,8 @@ def slices(batch: pa.RecordBatch, *columns: str,
         start = stop
     # Spark keeps Python workers for later stages; what they hold would add up.
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+        trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
