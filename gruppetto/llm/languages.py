@@ -70,20 +70,16 @@ class Words:
     text_starts: np.ndarray
 
 
+#: A bit for each code point: whether it is a letter.
+LETTER_BITS = np.packbits([unicodedata.category(chr(code))[0] == "L" for code in range(0x110000)])
+
+
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """For each code point: whether it is a letter, and its lower case."""
-    letters, lower = np.zeros(0x110000, bool), np.arange(0x110000, dtype=np.uint32)
-    for code in range(0x3000):
-        letters[code] = unicodedata.category(chr(code))[0] == "L"
-        if letters[code] and len(small := chr(code).lower()) == 1:
+    letters, lower = np.unpackbits(LETTER_BITS).astype(bool), np.arange(0x110000, dtype=np.uint32)
+    for code in np.flatnonzero(letters[:0x3000]).tolist():
+        if len(small := chr(code).lower()) == 1:
             lower[code] = ord(small)
-    # Beyond, every character of these blocks is taken for a letter.
-    for first, last in ((0x3041, 0x3096), (0x30A1, 0x30FA), (0x3105, 0x318E), (0x31A0, 0x31BF), (0x31F0, 0x31FF),
-                        (0x3400, 0x4DBF), (0x4E00, 0xA48C), (0xA4D0, 0xD7FB), (0xF900, 0xFDFB), (0xFE70, 0xFEFC),
-                        (0xFF21, 0xFF3A), (0xFF41, 0xFF5A), (0xFF66, 0xFFDC), (0x10000, 0x100FF),
-                        (0x10280, 0x10FFF), (0x11000, 0x1CFFF), (0x1D400, 0x1D7CB), (0x1E100, 0x1EFFF),
-                        (0x20000, 0x3FFFF)):
-        letters[first:last + 1] = True
     return letters, lower
 
 

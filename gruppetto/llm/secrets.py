@@ -27,9 +27,10 @@ TRAINING_ROWS, TREES, DEPTH = 20_000, 30, 8
 REPLACEMENT = "[SECRET]"
 
 KEY_NAME = r"(?i:pass(?:word|wd)?|pwd|token|secret|api_?key|access_?key|credential)s?"
-#: A key name and its value: in quotes up to the closing one, else up to the next space
-#: without closing punctuation.
-ASSIGNED = KEY_NAME + r"""["']?\s*[:=]+\s*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"':=]\S*?)["'`,;.)\]}>]*(?=\s|$))"""
+#: A key name and its value: in quotes up to the closing one, else up to the next space,
+#: from where closing punctuation is taken off.
+ASSIGNED = KEY_NAME + r"""["']?\s*[:=]+\s*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"':=]\S*))"""
+CLOSING = "\"'`,;.)]}>"
 
 #: Formats whose meaning is known: what marks a secret, and what looks like one but isn't.
 SECRET_FORMATS = {
@@ -72,7 +73,8 @@ def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str
                     F.concat_ws(" ", "w2", "w1", "word").alias("context")))
     assigned = documents.select(F.col(id_column).alias("id"), F.explode(
         F.regexp_extract_all(F.col(text_column), F.lit(ASSIGNED), F.lit(0))).alias("word"))
-    value = F.concat(*[F.regexp_extract("word", ASSIGNED, k) for k in (1, 2, 3)])
+    value = F.concat(*[F.regexp_extract("word", ASSIGNED, k) for k in (1, 2)],
+                     F.rtrim(F.regexp_extract("word", ASSIGNED, 3), F.lit(CLOSING)))
     return found.union(assigned.select(
         "id", "word", value.alias("value"), _plain(F.regexp_extract("word", KEY_NAME, 0)).alias("key"),
         F.lit("").alias("before"), F.col("word").alias("context")).where("value <> ''"))
@@ -123,6 +125,16 @@ def known_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", F.when(ordinary, 0.0).when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """About ``TRAINING_ROWS`` rows, half of them of each label if there are as many; a hash
+    of their words chooses them, so the same rows are drawn however they are stored."""
+    counts = dict(labelled.groupBy("label").count().collect())
+    share = F.lit(0.0)
+    for label, n in counts.items():
+        share = F.when(F.col("label") == label, TRAINING_ROWS / 2 / n).otherwise(share)
+    return labelled.where(F.pmod("drawn_by", F.lit(1_000_003)) / 1_000_003 < share)
+
+
 def train_filter(findings: DataFrame, seed: int = 7) -> PipelineModel:
     """A random forest from labelled candidates with features; ``label`` is 1 for a
     secret.  Neighbouring words are hashed, so unknown ones do no harm."""
@@ -139,7 +151,7 @@ def secrets(documents: DataFrame, findings: DataFrame | None = None, id_column:
     for each document.
 
     ``findings (text, value, label)`` are reviewed findings to learn from.  Without
-    them the forest learns from candidates of well-known formats, about
+    them the forest learns from candidates of well-known formats, at most about
     ``TRAINING_ROWS`` of them, and carries over to the others.  Texts that are null,
     empty or have no candidate give no rows; rows without an id are left out.
     """
@@ -148,16 +160,15 @@ def secrets(documents: DataFrame, findings: DataFrame | None = None, id_column:
     found = materialize(candidates(documents, "id"))
     known = materialize(dictionary(documents))
     if findings is None:
-        sample = F.rand(seed=1) < TRAINING_ROWS / F.lit(max(found.count(), 1))
         examples = documents.sparkSession.createDataFrame([(x,) for x in EXAMPLES], "text string").withColumn(
             "id", F.lit(None))
-        labelled = known_findings(with_features(
-            found.where(sample).drop("id").union(candidates(examples, "id").drop("id")), known))
+        labelled = known_findings(with_features(found.drop("id").union(candidates(examples, "id").drop("id")), known))
     else:
         reviewed = candidates(findings.withColumn("id", F.struct("value", "label")), "id")
         labelled = with_features(reviewed.where("value = id.value"), known).withColumn(
             "label", F.col("id.label").cast("double"))
-    model = train_filter(materialize(labelled.select("label", *NUMBERS, *WORDS)))
+    labelled = materialize(labelled.select("label", *NUMBERS, *WORDS, F.xxhash64("context").alias("drawn_by")))
+    model = train_filter(_sample(labelled))
     likely = vector_to_array("probability")[1]
     return (model.transform(with_features(found, known)).withColumn("likely", likely)
             .where(F.col("likely") >= least).groupBy("id", "value")

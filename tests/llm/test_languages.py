@@ -1,7 +1,10 @@
 """Language labels on documents held out from learning, and on mixed texts."""
 
+import itertools
 import os
+import unicodedata
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gruppetto.llm import languages
@@ -46,3 +49,24 @@ def test_odd_documents_keep_their_rows(spark):
     documents = read_table(spark, path, "documents")
     model = languages.learn_languages(documents)
     assert documents.select(languages.language_of(F.col("text"), model)["lang"].alias("lang")).where("lang is null").count() == 0
+
+
+def test_letters_of_all_scripts(spark):
+    model = languages.learn_languages(spark.createDataFrame([("one two three", "en")], "text string, lang string"))
+    texts = [chr(c) for c in range(0x21, 0x110000) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = df.select("text", (languages.language_of(F.col("text"), model)["lang"] != "und").alias("known")).collect()
+    assert [r.text for r in found if r.known != (unicodedata.category(r.text)[0] == "L")] == []
+
+
+def test_best_path_among_all_paths():
+    rng = np.random.default_rng(6)
+    cuts = np.array([0, 6, 6, 7, 12])
+    for _ in range(50):
+        scores = rng.normal(size=(12, 3)).astype(np.float32)
+        found = languages.best_paths(scores, cuts, 0.8)
+        for start, end in itertools.pairwise(cuts.tolist()):
+            def total(path, start=start):
+                return sum(scores[start + i, k] for i, k in enumerate(path)) - 0.8 * sum(a != b for a, b in itertools.pairwise(path))
+            best = max(map(total, itertools.product(range(3), repeat=end - start)))
+            assert abs(total(found[start:end].tolist()) - best) < 1e-5
