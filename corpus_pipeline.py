@@ -49,11 +49,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Token ids of each document (little-endian, 32 bits each), their number, and
     whether they decode to the very text."""
     known = byte_pairs.read_vocabulary()
-    encoded = docs.select("doc_id", "lang", "source", "text",
-                          byte_pairs.encode_and_decode(F.col("text"), known).alias("of"))
-    return encoded.select("doc_id", "lang", "source", "text", "of.*").select(
-        "doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    encoded = docs.select("doc_id", "lang", "source", byte_pairs.encode_and_check(F.col("text"), known).alias("of"))
+    return encoded.select("doc_id", "lang", "source", "of.*").select(
+        "doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), "decodes")
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
