@@ -208,14 +208,18 @@ def _pairs_across(members: DataFrame, documents: DataFrame) -> DataFrame:
         lambda b: _rarest(b, usage), f"id {id_type}, root {id_type}, shingles bigint, element bigint, place bigint"))
     mixed = found.groupBy("element").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     found = materialize(found.join(mixed.select("element"), "element", "left_semi"))
-    # By way of the other roots, so that members of one large group never meet each other.
-    roots = found.select("element", F.col("root").alias("other")).distinct()
-    smaller = found.where(f"shingles - place >= {2 * SIMILARITY / (1 + SIMILARITY)} * shingles - 1e-6").join(
-        roots, "element").where("root <> other").select(
+    # By way of the other roots, so that members of one large group never meet each other, and only
+    # of roots with a member that may have enough left to share.
+    part = SIMILARITY / (1 + SIMILARITY)
+    roots = found.groupBy("element", F.col("root").alias("other")).agg(
+        F.max(F.expr(f"{1 - part} * shingles - place")).alias("spare"), F.min("shingles").alias("least"), F.max("shingles").alias("most"))
+    smaller = found.where(f"shingles - place >= {2 * part} * shingles - 1e-6").join(roots, "element").where(
+        f"root <> other and shingles <= most and spare >= {part} * shingles - 1e-6"
+        f" and shingles - place >= {part} * (shingles + greatest(shingles, least)) - 1e-6").select(
         "element", "other", F.col("id").alias("a"), F.col("shingles").alias("size"), F.col("place").alias("passed"))
     larger = found.select("element", F.col("root").alias("other"), F.col("id").alias("b"), "shingles", "place")
     # From their first common element on, both bags must still have what they need to share.
-    shared = f"{SIMILARITY / (1 + SIMILARITY)} * (size + shingles) - 1e-6"
+    shared = f"{part} * (size + shingles) - 1e-6"
     return (smaller.join(larger, ["element", "other"])
             .where(f"(size < shingles or size = shingles and a < b) and size - passed >= {shared} and shingles - place >= {shared}")
             .select("a", "b").distinct())
