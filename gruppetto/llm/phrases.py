@@ -1,7 +1,8 @@
 """Phrases of two to five words that stand together more often than by chance.
 
 Frequent phrases are mined length by length from relations of occurrences: for every
-occurrence of a frequent phrase its place and the phrase's id, sorted by place.  A place
+occurrence of a frequent phrase its place and the phrase's id, sorted by place.  The first
+relation, that of the words, is the texts themselves; later ones are stored.  A place
 numbers the words of all pieces of text, with a gap between pieces, so a merge of the
 relation with itself at adjacent places gives every occurrence one word longer.  These are
 counted by group over all texts, and only those of frequent groups are written as the next
@@ -86,45 +87,49 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _spelled(data, begins[first], ends[first]), pa.array(counts)], names=["id", "lang", "word", "n"])
 
 
-def _relation(places: np.ndarray, ids: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
-    """Occurrences of the phrases that ``frequent`` marks, in one row."""
+def _marked(ids: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which ids have their bit in the map."""
     bits = ids >> np.uint64(64 - MAP_BITS)
-    kept = (frequent[(bits >> np.uint64(5)).astype(np.int64)] >> (bits & np.uint64(31)).astype(np.uint32)) & 1 == 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array([places[kept].astype("<u4").tobytes()], pa.binary()), pa.array([ids[kept].tobytes()], pa.binary())],
-        names=["places", "ids"])
+    return (frequent[(bits >> np.uint64(5)).astype(np.int64)] >> (bits & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
 
-def _word_occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and ids from texts, of their frequent words, or from a stored relation."""
     for batch in batches:
-        for part in packed.slices(batch, "text", most=SLICE_BYTES):
-            places, ids, *_ = _words(part)
-            yield _relation(places, ids, frequent)
+        if "text" in batch.schema.names:
+            for part in packed.slices(batch, "text", most=SLICE_BYTES):
+                places, ids, *_ = _words(part)
+                kept = _marked(ids, frequent)
+                yield places[kept], ids[kept]
+        else:
+            for places, ids in zip(batch.column("places"), batch.column("ids"), strict=True):
+                yield np.frombuffer(places.as_buffer(), "<u4"), np.frombuffer(ids.as_buffer(), np.uint64)
 
 
-def _one_longer(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+def _one_longer(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Place, first part, second part and id of every phrase made of two occurrences at
     adjacent places: all words but the last, and all but the first."""
-    for places, ids in zip(batch.column("places"), batch.column("ids"), strict=True):
-        places, ids = np.frombuffer(places.as_buffer(), "<u4"), np.frombuffer(ids.as_buffer(), np.uint64)
+    for places, ids in _occurrences(batches, frequent):
         at = np.flatnonzero(places[1:] == places[:-1] + 1)
         front, back = ids[at], ids[at + 1]
         yield places[at], front, back, packed.mix(front * np.uint64(0xD6E8FEB86659FD93) + back)
 
 
-def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, front, back, ids in _one_longer(batch):
-            found, first, counts = np.unique(ids, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x.view(np.int64)) for x in (found, front[first], back[first], counts)],
-                names=["id", "front", "back", "n"])
+def _phrase_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for _, front, back, ids in _one_longer(batches, frequent):
+        found, first, counts = np.unique(ids, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x.view(np.int64)) for x in (found, front[first], back[first], counts)],
+            names=["id", "front", "back", "n"])
 
 
-def _phrase_occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for places, _, _, ids in _one_longer(batch):
-            yield _relation(places, ids, frequent)
+def _phrase_occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longer: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The relation of the phrases one word longer that ``longer`` marks."""
+    for places, _, _, ids in _one_longer(batches, frequent):
+        kept = _marked(ids, longer)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([places[kept].astype("<u4").tobytes()], pa.binary()), pa.array([ids[kept].tobytes()], pa.binary())],
+            names=["places", "ids"])
 
 
 def _bit_map(phrases: DataFrame) -> np.ndarray:
@@ -183,19 +188,18 @@ def collocations(documents: DataFrame, text_column: str = "text", lang_column: s
     phrases = materialize(words.where(F.col("n") >= least).select(
         "id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last_word"), "n",
         F.array("n").alias("fronts"), F.array("n").alias("backs")))
-    frequent = _bit_map(phrases)
-    occurrences = materialize(texts.mapInArrow(
-        lambda b, known=frequent: _word_occurrences(b, known), "places binary, ids binary"))
-    by_length = []
+    frequent, occurrences, by_length = _bit_map(phrases), texts, []
     for length in range(2, LONGEST + 1):
-        counts = occurrences.mapInArrow(_phrase_counts, "id bigint, front bigint, back bigint, n bigint").groupBy(
+        counts = occurrences.mapInArrow(
+            lambda b, known=frequent: _phrase_counts(b, known), "id bigint, front bigint, back bigint, n bigint").groupBy(
             "id", "front", "back").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         phrases = materialize(_longer_phrases(counts, phrases))
         by_length.append(phrases)
         if length < LONGEST:
-            frequent = _bit_map(phrases)
+            longer = _bit_map(phrases)
             occurrences = materialize(occurrences.mapInArrow(
-                lambda b, known=frequent: _phrase_occurrences(b, known), "places binary, ids binary"))
+                lambda b, known=frequent, new=longer: _phrase_occurrences(b, known, new), "places binary, ids binary"))
+            frequent = longer
     candidates, around = by_length[0], by_length[1]
     for phrases in by_length[1:]:
         candidates = candidates.union(phrases)
