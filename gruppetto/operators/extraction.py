@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from gruppetto.functions import (
     TERRAIN_BY_CODE,
@@ -24,6 +25,7 @@ from gruppetto.functions import (
     first_digits,
     map_code,
     number_after,
+    rank_number,
     text_to_double,
     trim_all,
 )
@@ -278,6 +280,22 @@ def build_results(pages: DataFrame, race_stages: DataFrame, as_of) -> DataFrame:
                     "scraped_at"))
 
 
+def page_results(pages: DataFrame, race_stages: DataFrame, as_of, base: str) -> DataFrame:
+    """Current results written on the stored pages, in the layout of ``current_results``.
+
+    A page belongs to the race, stage and category whose address in the page manifest it has; the
+    stage's own page must date it on or before ``as_of``.  ``scraped_at`` is the page's fetch time.
+    """
+    nobody = race_stages.select("event_id", F.col("date").alias("event_date"), F.lit(None).cast("string").alias("rider_id"))
+    groups = page_manifest(race_stages, nobody, base).where("kind = 'result'").select(
+        *RACE, F.col("entity").alias("stage_id"), "category", "url")
+    ridden = stage_dates(pages).where(F.col("date") <= F.lit(as_of).cast("date")).select("stage_id").distinct()
+    fetched = pages.where(F.col("http_status") == P.OK).groupBy("url").agg(F.max("fetched_at").alias("scraped_at"))
+    rows = result_rows(pages).select("url", "rank", "rider_id").union(team_time_trial_ranks(pages)).distinct()
+    return rows.join(groups.join(ridden, "stage_id", "left_semi"), "url").join(fetched, "url").select(
+        *RACE, "stage_id", "category", "rank", rank_number("rank").alias("rank_num"), "rider_id", "scraped_at")
+
+
 # -- startlists ---------------------------------------------------------------
 
 def race_start_dates(pages: DataFrame) -> DataFrame:
@@ -300,6 +318,39 @@ def race_rosters(pages: DataFrame) -> DataFrame:
                        "rider_name", "rider_id")
 
 
+def latest_rosters(pages: DataFrame) -> DataFrame:
+    """(race, rider_id, rider_name, team_id) of each race's latest roster page that lists a rider."""
+    fetched = pages.where((F.col("http_status") == P.OK) & F.col("url").endswith("/startlist/startlist")
+                          & _path().rlike(ROSTER_PATH)).select("url", "fetched_at", "html").distinct()
+    schema = StructType([P.ROSTER_SCHEMA[0], StructField("fetched_at", TimestampType()), *P.ROSTER_SCHEMA.fields[1:]])
+    rows = P.page_pass(fetched.repartition(P.parse_tasks(pages.sparkSession)), P.roster_rows, schema, keep=["fetched_at"]).where(
+        "rider_id is not null").select(*_race_from(ROSTER_PATH), "fetched_at", "rider_id", "rider_name", "team_id")
+    latest = Window.partitionBy(*RACE)
+    return (rows.withColumn("_latest", F.max("fetched_at").over(latest)).where("fetched_at = _latest")
+            .groupBy(*RACE, "rider_id").agg(F.min("rider_name").alias("rider_name"), F.min("team_id").alias("team_id")))
+
+
+def startlist_changes(pages: DataFrame, recrawled: DataFrame, picks: DataFrame) -> DataFrame:
+    """Riders on only one of a race's two rosters: ``added`` if on that of ``recrawled``, ``withdrawn``
+    if on that of ``pages``; with the race's date and how many entrants picked the rider.
+
+    Races without a roster in either table are left out.  Another name, team or confirmation is
+    no change.  ``picks`` are the cleaned picks.
+    """
+    old, new = latest_rosters(pages), latest_rosters(recrawled)
+
+    def only(rows: DataFrame, others: DataFrame, change: str) -> DataFrame:
+        return (rows.join(others.select(*RACE).distinct(), RACE, "left_semi")
+                .join(others, [*RACE, "rider_id"], "left_anti").withColumn("change", F.lit(change)))
+
+    dates = race_start_dates(pages.unionByName(recrawled)).select(*RACE, "event_date")
+    picked = picks.groupBy(*RACE, "rider_id").agg(F.count_distinct("id").alias("n_entrants"))
+    return (only(new, old, "added").unionByName(only(old, new, "withdrawn"))
+            .join(dates, RACE, "left").join(picked, [*RACE, "rider_id"], "left")
+            .select(*RACE, "event_date", "rider_id", "rider_name", "team_id", "change",
+                    F.coalesce("n_entrants", F.lit(0)).cast("bigint").alias("n_entrants")))
+
+
 def startlist_quality(pages: DataFrame) -> DataFrame:
     """World ranking and ranking within the race of every rider on the quality page."""
     newest = _pages_of(pages, QUALITY_PATH, F.col("url").endswith("/startlist-quality"))

@@ -215,15 +215,15 @@ def podium_tiers(ranked: DataFrame) -> DataFrame:
 
 def percentile_tiers(ranked: DataFrame, cuts: tuple[float, float] = PERCENTILE_CUTS) -> DataFrame:
     """The mode's tiers (gap tiers for grand tours, else podium tiers); a race
-    whose tiers use fewer than three values is re-tiered by score percentiles."""
+    whose tiers use fewer than three values is re-tiered by score percentiles.
+
+    Riders without a score get tier 3 then and leave the percentiles as they are."""
     gap = gap_tiers(ranked).where(is_grand_tour())
     podium = podium_tiers(ranked).where(~is_grand_tour())
     tiered = gap.unionByName(podium)
     group = Window.partitionBy(*GROUP)
     score = F.col("combined_score")
-    any_null = F.max(F.col("combined_score").isNull().cast("int")).over(group) == 1
-    p_hi = F.when(~any_null, F.percentile(score, F.lit(cuts[0])).over(group))
-    p_lo = F.when(~any_null, F.percentile(score, F.lit(cuts[1])).over(group))
+    p_hi, p_lo = (F.percentile(score, F.lit(cut)).over(group) for cut in cuts)
     n_tiers = F.size(F.collect_set("tier").over(group))
     retier = (F.when(score >= p_hi, F.lit(1)).when(score >= p_lo, F.lit(2)).otherwise(F.lit(3)))
     return tiered.withColumn("tier", F.when(n_tiers >= 3, F.col("tier")).otherwise(retier)

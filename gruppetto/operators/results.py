@@ -192,3 +192,34 @@ def store_changed_groups(stage_results: DataFrame, root: str) -> None:
     """
     (changed_group_rows(stage_results).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*GROUP).parquet(root))
+
+
+STORED_GROUPS = "event_id string, event_year int, stage_id string, category string, rank string, rider_id string, scraped_at timestamp"
+
+
+def replayed_groups(scrapes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of the groups to store after ``scrapes`` (in the layout of ``stage_results``) follow
+    what is ``stored``, in time order.
+
+    A scrape is the set of a group's (rank, rider_id) pairs at one time.  It replaces the set before
+    it if the two differ; an equal one changes nothing, and the rows keep the time of the scrape
+    that wrote them.  Scrapes up to the stored time are already part of what is stored, so
+    replaying them again gives no rows.
+    """
+    pairs = scrapes.select("event_id", F.col("year").alias("event_year"), "stage_id", "category", "rank", "rider_id",
+                           "scraped_at").dropDuplicates()
+
+    def sets(rows: DataFrame, is_stored: bool) -> DataFrame:
+        content = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("rank", "rider_id"))), {"ignoreNullFields": "false"}), 256)
+        return rows.groupBy(*GROUP, "scraped_at").agg(content.alias("content")).withColumn("is_stored", F.lit(is_stored))
+
+    known = sets(stored, True)
+    new = sets(pairs, False).join(known.select(*GROUP, F.col("scraped_at").alias("stored_at")), GROUP, "left").where(
+        "stored_at is null or scraped_at > stored_at").drop("stored_at")
+    in_time = Window.partitionBy(*GROUP).orderBy("scraped_at")
+    written = new.unionByName(known).withColumn(
+        "wrote", ~F.col("is_stored") & ~F.col("content").eqNullSafe(F.lag("content").over(in_time)))
+    last = written.groupBy(*GROUP).agg(F.max("scraped_at").alias("scraped_at"),
+                                       F.max(F.when(F.col("wrote"), F.col("scraped_at"))).alias("written_at"))
+    return pairs.join(last.where("written_at is not null"), [*GROUP, "scraped_at"]).select(
+        *GROUP, "rank", "rider_id", F.col("written_at").alias("scraped_at"))

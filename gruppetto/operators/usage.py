@@ -167,3 +167,43 @@ def city_engagement(rows: DataFrame) -> DataFrame:
     totals = rows.groupBy("event_name", "city", "category").agg(
         F.sum(ENGAGEMENT_KEY).alias("msec"))
     return totals.withColumn("city_mean", F.avg("msec").over(Window.partitionBy("city")))
+
+
+def param_value(key: str) -> Column:
+    """Greatest value text of one parameter of an event, null if it has none."""
+    return F.array_max(F.transform(F.filter("event_params", lambda p: p["key"] == F.lit(key)), lambda p: param_text(p["value"])))
+
+
+def visitor_report(events: DataFrame) -> DataFrame:
+    """Users, events, engagement and session length by minute, device, city, page and visitor.
+
+    A session is one user's events with one ``ga_session_id``; its length runs from its first to its
+    last event in all of ``events``, also past the minute or page reported on, and counts once
+    for each row that the session has events in.  A visitor is ``new`` in the session that holds the
+    user's first event, ``returning`` in others, null without a session.  Repeated events count each time.
+
+    Events are summed by session before they meet the sessions, so that a very active user's
+    events are never gathered one by one.
+    """
+    group = ["minute", "category", "operating_system", "city", "page_location"]
+    msec = numeric_text_to_double(param_value(ENGAGEMENT_KEY))
+    rows = with_event_time(events).select(
+        F.date_trunc("minute", "event_time").alias("minute"), F.col("device.category"), F.col("device.operating_system"),
+        F.col("geo.city"), param_value(PAGE_KEY).alias("page_location"), "user_pseudo_id",
+        param_value("ga_session_id").alias("session"), "event_timestamp",
+        (F.col("event_name") == "first_visit").alias("is_first"), msec.alias("msec"))
+    summed = rows.groupBy(*group, "user_pseudo_id", "session").agg(
+        F.count("*").alias("n_events"), F.max("is_first").alias("is_first"), F.sum("msec").alias("msec"))
+    users = rows.groupBy("user_pseudo_id").agg(F.min("event_timestamp").alias("first_event"))
+    sessions = (rows.where("session is not null").groupBy("user_pseudo_id", "session")
+                .agg(F.min("event_timestamp").alias("begin"), F.max("event_timestamp").alias("end"))
+                .join(users, "user_pseudo_id")
+                .select("user_pseudo_id", "session", ((F.col("end") - F.col("begin")) / 1_000_000).alias("seconds"),
+                        F.when(F.col("begin") == F.col("first_event"), "new").otherwise("returning").alias("visitor")))
+    user = F.col("user_pseudo_id")
+    return summed.join(sessions, ["user_pseudo_id", "session"], "left").groupBy(*group, "visitor").agg(
+        F.count_distinct(user).alias("active_users"), F.count_distinct(F.when(F.col("is_first"), user)).alias("new_users"),
+        F.sum("n_events").alias("n_events"), (F.coalesce(F.sum("msec"), F.lit(0.0)) / 1000).alias("engagement_seconds"),
+        F.avg("seconds").alias("avg_session_seconds")).select(
+        F.to_date("minute").alias("date"), *group, "visitor", "active_users", "new_users", "n_events",
+        "engagement_seconds", "avg_session_seconds")

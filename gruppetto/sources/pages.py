@@ -201,14 +201,13 @@ def table_rows_pass(pages: DataFrame, cls: str, nth: int) -> DataFrame:
 
 def calendar_rows(root: Element, cls: str) -> list[tuple]:
     """Rows of the first table with class ``cls``, each followed by the third cell's text
-    of the row in the second table whose second cell has the same link as this row's
+    of the first row in the second table whose second cell has the same link as this row's
     third cell (null if there is none)."""
-    linked: dict[str, list] = {}
+    linked: dict[str, str | None] = {}
     for _, _, texts, hrefs, _, _ in table_rows(root, cls, 2):
         if len(hrefs) > 1 and hrefs[1] is not None:
-            linked.setdefault(hrefs[1], []).append(texts[2] if len(texts) > 2 else None)
-    return [(*row, other) for row in table_rows(root, cls, 1)
-            for other in linked.get(row[3][2] if len(row[3]) > 2 else None, [None])]
+            linked.setdefault(hrefs[1], texts[2] if len(texts) > 2 else None)
+    return [(*row, linked.get(row[3][2] if len(row[3]) > 2 else None)) for row in table_rows(root, cls, 1)]
 
 
 def element_value(root: Element, id_: str, attr: str) -> list[tuple]:

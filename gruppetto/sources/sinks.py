@@ -90,13 +90,43 @@ def read_by_race(spark: SparkSession, root: str, schema: StructType, race: tuple
                  fmt: str = "parquet", keys: Sequence[str] = RACE_KEY) -> DataFrame:
     """Rows of one race from a race-partitioned dataset; empty and typed when
     the dataset or the race is missing.  The race filter prunes partitions."""
+    return read_stored(spark, root, schema, fmt).where(_race_filter([race], keys))
+
+
+def read_stored(spark: SparkSession, root: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """A partitioned dataset with the columns of ``schema``; empty if it was never written."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     try:
         df = spark.read.schema(schema).format(fmt).load(root)
-    except Exception as err:  # a dataset that was never written
+    except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-    return df.where(_race_filter([race], keys)).select(*schema.fieldNames())
+    return df.select(*schema.fieldNames())
+
+
+def write_changed(df: DataFrame, root: str, keys: Sequence[str] = RACE_KEY, compare: Sequence[str] | None = None) -> int:
+    """Write those groups of ``df`` by ``keys`` whose rows differ from the stored ones, each replaced
+    whole, and return how many there were.  All other stored groups stay untouched.
+
+    Only the columns ``compare`` count (all, if not given); neither the order of rows nor
+    repeated rows make a difference.
+    """
+    keys, df = list(keys), materialize(df)
+    compare = [c for c in compare or df.columns if c not in keys]
+
+    def digests(rows: DataFrame) -> DataFrame:
+        marks = [F.sum(F.xxhash64(F.lit(salt), *compare).cast("decimal(38,0)")).alias(f"_mark{salt}") for salt in (1, 2)]
+        return rows.select(*keys, *compare).distinct().groupBy(*keys).agg(F.count("*").alias("_n"), *marks)
+
+    same = digests(df).join(digests(read_stored(df.sparkSession, root, df.schema)), [*keys, "_n", "_mark1", "_mark2"], "left_semi")
+    changed = materialize(df.join(same.select(*keys), keys, "left_anti").select(df.columns))
+    n = changed.select(*keys).distinct().count()
+    if n:
+        (changed.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(root))
+    return n
 
 
 def write_event_shards(events: DataFrame, root: str) -> None:

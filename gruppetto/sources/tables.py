@@ -22,6 +22,10 @@ TABLES = (
     "site_events",
     "point_rules",
     "favorite_overrides",
+    "rescraped_results",
+    "recrawled_pages",
+    "saved_selections",
+    "visit_events",
 )
 
 
