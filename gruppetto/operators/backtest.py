@@ -40,5 +40,6 @@ def score_backtest(scored: DataFrame, summary: DataFrame) -> DataFrame:
     most = F.sum(F.when(F.col("nth_points") <= TOP, F.col("points")))
     return placed.groupBy(*RACE, "profile").agg(
         F.count("*").alias("n_riders"),
-        F.when(varies, F.corr("by_score", "by_points")).alias("rank_correlation"),
+        F.when(varies, F.try_divide(F.covar_pop("by_score", "by_points"), F.stddev_pop("by_score") * F.stddev_pop("by_points")))
+        .alias("rank_correlation"),
         F.when(most != 0, F.sum(F.when(F.col("nth_score") <= TOP, F.col("points"))) / most).alias("top_share"))
