@@ -106,21 +106,33 @@ def _occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Ite
                 yield np.frombuffer(places.as_buffer(), "<u4"), np.frombuffer(ids.as_buffer(), np.uint64)
 
 
+def _joined(front: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Id of the phrase that two overlapping ones make."""
+    return packed.mix(front * np.uint64(0xD6E8FEB86659FD93) + back)
+
+
 def _one_longer(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Place, first part, second part and id of every phrase made of two occurrences at
     adjacent places: all words but the last, and all but the first."""
     for places, ids in _occurrences(batches, frequent):
         at = np.flatnonzero(places[1:] == places[:-1] + 1)
         front, back = ids[at], ids[at + 1]
-        yield places[at], front, back, packed.mix(front * np.uint64(0xD6E8FEB86659FD93) + back)
+        yield places[at], front, back, _joined(front, back)
 
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for _, front, back, ids in _one_longer(batches, frequent):
-        found, first, counts = np.unique(ids, return_index=True, return_counts=True)
+        _, first, counts = np.unique(ids, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x.view(np.int64)) for x in (found, front[first], back[first], counts)],
-            names=["id", "front", "back", "n"])
+            [pa.array(x.view(np.int64)) for x in (front[first], back[first], counts)], names=["front", "back", "n"])
+
+
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted phrases with their ids, which would only take room while they are counted."""
+    for batch in batches:
+        front, back = (batch.column(c).to_numpy().view(np.uint64) for c in ("front", "back"))
+        yield pa.RecordBatch.from_arrays([pa.array(_joined(front, back).view(np.int64)), *batch.columns],
+                                         names=["id", "front", "back", "n"])
 
 
 def _phrase_occurrences(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longer: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -191,8 +203,9 @@ def collocations(documents: DataFrame, text_column: str = "text", lang_column: s
     frequent, occurrences, by_length = _bit_map(phrases), texts, []
     for length in range(2, LONGEST + 1):
         counts = occurrences.mapInArrow(
-            lambda b, known=frequent: _phrase_counts(b, known), "id bigint, front bigint, back bigint, n bigint").groupBy(
-            "id", "front", "back").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            lambda b, known=frequent: _phrase_counts(b, known), "front bigint, back bigint, n bigint").groupBy(
+            "front", "back").agg(F.sum("n").alias("n")).where(F.col("n") >= least).mapInArrow(
+            _with_ids, "id bigint, front bigint, back bigint, n bigint")
         phrases = materialize(_longer_phrases(counts, phrases))
         by_length.append(phrases)
         if length < LONGEST:
