@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gruppetto.session import materialize
+
 # Rows an id bucket aims to hold: the most any single task sorts.
 TARGET_BUCKET_ROWS = 1 << 20
 
@@ -85,3 +87,18 @@ def ordered_positions(df: DataFrame, group_cols: list[str], cell_cols: list[str]
     within = Window.partitionBy(*keys).orderBy(*row_order)
     return (joined.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
             .select(*df.columns, name))
+
+
+def places_overall(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``: 1-based place among all rows by ``order``, which must tell all rows apart.
+
+    Rows are stored in parts that follow one another in this order.  A row's place is its
+    place within its part plus the rows of all parts before; only the parts' sizes
+    are brought together.
+    """
+    parts = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return parts.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_offset") + within).cast("int").alias(name))

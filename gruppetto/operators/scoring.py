@@ -147,7 +147,7 @@ def ridden_stages(picks: DataFrame, ledger: DataFrame, calendar: DataFrame) -> D
 
 
 def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame,
-                        share=lambda df: df) -> DataFrame:
+                        share=lambda df: df, before: DataFrame | None = None) -> DataFrame:
     """Every entrant of every race after each ridden stage.
 
     One row per race, entrant and ridden stage: the stage's points (0 when no
@@ -155,6 +155,9 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
     total, ties to the lower id.  Places come from ``places_by_score``, so a race
     holding most entrants is still spread over many tasks.  They read the grid of
     entrants and stages several times; ``share`` may store it once for all of them.
+
+    With a ``calendar`` that starts later in a race, ``before`` holds the running totals
+    (race, id, points) that its entrants start from.
     """
     totals = entrant_stage_totals(picks, ledger, calendar).select(
         *RACE, "stage_id", "id", "stage_points")
@@ -166,6 +169,9 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
     running = Window.partitionBy(*RACE, "id").orderBy("stage").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     grid = grid.withColumn("cumulative_points", F.sum("stage_points").over(running).cast("long"))
+    if before is not None:
+        grid = grid.join(before.select(*RACE, "id", F.col("points").alias("_before")), [*RACE, "id"], "left").withColumn(
+            "cumulative_points", F.col("cumulative_points") + F.coalesce("_before", F.lit(0))).drop("_before")
     ranked = places_by_score(share(grid), RACE + ["stage_id"], "cumulative_points", "id", "rank")
     return ranked.select(*RACE, "stage_id", "stage", "id", "voornaam", "achternaam",
                          "stage_points", "cumulative_points", "rank")

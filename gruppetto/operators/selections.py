@@ -136,22 +136,29 @@ def pick_audit(flagged_picks: DataFrame) -> DataFrame:
         F.countDistinct(F.when(F.col("active"), F.col("rider_id"))).alias("n_active"))
 
 
-def entry_budgets(picks: DataFrame, prices: DataFrame, curated: DataFrame,
-                  budget: int = 10) -> DataFrame:
-    """What every entrant's picks cost, against the game's budget of favourite points.
+def rider_prices(prices: DataFrame, curated: DataFrame) -> DataFrame:
+    """What every priced rider costs in each race, as ``fav_points``.
 
     ``prices`` and ``curated`` hold (event_id, event_year, rider_id, fav_points).  A race
-    with curated prices uses only these; a rider with several prices costs the highest,
-    one without any, like a null pick, nothing.  A repeated pick is paid each time.
+    with curated prices uses only these; a rider with several prices costs the highest.
     """
     def highest(df: DataFrame) -> DataFrame:
-        return df.groupBy(*RACE, "rider_id").agg(F.max("fav_points").alias("_price"))
+        return df.groupBy(*RACE, "rider_id").agg(F.max("fav_points").alias("fav_points"))
 
     listed = curated.select(*RACE).distinct()
-    valid = highest(prices.join(listed, RACE, "left_anti")).unionByName(highest(curated))
-    price = F.coalesce(F.col("_price"), F.lit(0))
+    return highest(prices.join(listed, RACE, "left_anti")).unionByName(highest(curated))
+
+
+def entry_budgets(picks: DataFrame, prices: DataFrame, curated: DataFrame,
+                  budget: int = 10) -> DataFrame:
+    """What every entrant's picks cost, against the game's budget of favourite points.
+
+    Riders cost what ``rider_prices`` says; one without a price, like a null pick, costs
+    nothing.  A repeated pick is paid each time.
+    """
+    price = F.coalesce(F.col("fav_points"), F.lit(0))
     total = F.sum(price).cast("long")
-    return (picks.join(valid, [*RACE, "rider_id"], "left").groupBy(*RACE, "id")
+    return (picks.join(rider_prices(prices, curated), [*RACE, "rider_id"], "left").groupBy(*RACE, "id")
             .agg(F.min("voornaam").alias("voornaam"), F.min("achternaam").alias("achternaam"),
                  F.sum((price > 0).cast("int")).cast("long").alias("n_favorites"), total.alias("price"),
                  (total > budget).alias("over_budget")))

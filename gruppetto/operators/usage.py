@@ -116,7 +116,7 @@ def event_engagement(events: DataFrame) -> DataFrame:
             .agg(F.sum(ENGAGEMENT_KEY).alias(ENGAGEMENT_KEY)))
 
 
-def _dated_pages(rows: DataFrame) -> DataFrame:
+def dated_pages(rows: DataFrame) -> DataFrame:
     return (rows.withColumn("date", shard_to_date("event_date"))
             .withColumn("page", url_path_and_query(PAGE_KEY)))
 
@@ -132,7 +132,7 @@ def page_paths(events: DataFrame) -> DataFrame:
 
 def daily_page_users(rows: DataFrame) -> DataFrame:
     """Exact distinct users per day, event name and page of engagement rows."""
-    return (_dated_pages(rows).groupBy("date", "event_name", "page")
+    return (dated_pages(rows).groupBy("date", "event_name", "page")
             .agg(F.count_distinct("user_pseudo_id").alias("user_count")))
 
 
@@ -144,7 +144,7 @@ def approx_daily_page_users(rows: DataFrame, lg_config_k: int = SKETCH_LG_K) ->
     Sketches aggregate on the map side and never shuffle users.
     """
     sketch = F.theta_sketch_agg("user_pseudo_id", lg_config_k)
-    return (_dated_pages(rows).groupBy("date", "event_name", "page")
+    return (dated_pages(rows).groupBy("date", "event_name", "page")
             .agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_users")))
 
 
@@ -157,7 +157,7 @@ def summed_engagement(rows: DataFrame) -> DataFrame:
 
 def user_engagement_minutes(rows: DataFrame) -> DataFrame:
     """Engagement minutes per day, event name, page and user."""
-    return (_dated_pages(rows).groupBy("date", "event_name", "page", "user_pseudo_id")
+    return (dated_pages(rows).groupBy("date", "event_name", "page", "user_pseudo_id")
             .agg((F.sum(ENGAGEMENT_KEY) / F.lit(60000.0)).alias("minutes")))
 
 

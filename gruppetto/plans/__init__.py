@@ -14,7 +14,12 @@ import importlib
 from importlib import resources
 
 # Plan modules whose ``<QUERY>_SQL`` constants hold reference SQL.
-SQL_MODULES = ("game", "favorites", "usage", "pages", "form", "operations")
+SQL_MODULES = ("game", "favorites", "usage", "pages", "form", "operations", "players", "corrections")
+
+
+def statement(name: str) -> str:
+    """Text of the ``.sql`` file of query ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _constants() -> dict[str, str]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gruppetto.operators import usage
-from gruppetto.session import materialize
+from gruppetto.operators import usage, visits
+from gruppetto.session import checkpoint_dir, materialize
 from gruppetto.sources import read_table
 
 # Shards of the June report used when no range is given.
@@ -98,6 +100,24 @@ def site_usage(spark: SparkSession, root: str, start: str | None = None,
                       "category", "user_count", "minutes", "msec", "city_mean")
 
 
+def store_page_users(events: DataFrame, folder: str) -> None:
+    """Store the users of every day of ``events`` as summaries, one folder a day; other days stay as they are."""
+    (visits.page_user_summaries(events).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(folder))
+
+
+def active_page_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each page in the last 7 and 28 days, for every day, from stored daily summaries."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/page-users-{uuid.uuid4().hex}"
+    store_page_users(_events(spark, root), folder)
+    return visits.active_page_users(spark.read.parquet(folder))
+
+
+def page_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Where visits begin, lead to and end."""
+    return visits.page_flows(materialize(visits.visit_steps(read_table(spark, root, "visit_events"))))
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 _WIDE = ("event_date, event_time, event_timestamp, user_pseudo_id, event_name, batch_event_index, "
@@ -206,3 +226,41 @@ CITY_ENGAGEMENT_SQL = "WITH " + _ENGAGEMENT + """
 SELECT event_name, city, category, msec, avg(msec) OVER (PARTITION BY city) AS city_mean
 FROM (SELECT event_name, city, category, sum(engagement_time_msec) AS msec
       FROM eng_rows GROUP BY ALL)"""
+
+ACTIVE_PAGE_USERS_SQL = "WITH " + _ENGAGEMENT + """,
+days AS (SELECT DISTINCT date, event_name, page, user_pseudo_id FROM dated
+         WHERE date IS NOT NULL AND user_pseudo_id IS NOT NULL),
+seen AS (SELECT event_name, page, user_pseudo_id, date AS seen,
+                unnest(generate_series(date, least(date + 27, (SELECT max(date) FROM days)), INTERVAL 1 DAY))::DATE AS date
+         FROM days)
+SELECT date, event_name, page,
+       CAST(count(DISTINCT CASE WHEN date - seen < 7 THEN user_pseudo_id END) AS DOUBLE) AS users_7d,
+       CAST(count(DISTINCT user_pseudo_id) AS DOUBLE) AS users_28d
+FROM seen GROUP BY ALL"""
+
+PAGE_FLOWS_SQL = """
+WITH addressed AS (
+    SELECT user_pseudo_id, event_timestamp AS t, batch_event_index AS i,
+           (SELECT max(""" + _TEXT + """) FROM unnest(event_params) AS u(p) WHERE p.key = 'ga_session_id') AS session,
+           (SELECT max(""" + _TEXT + """) FROM unnest(event_params) AS u(p) WHERE p.key = 'page_location') AS address
+    FROM visit_events WHERE event_name = 'page_view'
+),
+views AS (
+    SELECT DISTINCT user_pseudo_id, session, t, i,
+           regexp_extract(address, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS page
+    FROM addressed WHERE session IS NOT NULL AND regexp_matches(address, '^[A-Za-z][A-Za-z0-9+.\\-]*://')
+),
+opened AS (
+    SELECT * FROM views
+    WINDOW visit AS (PARTITION BY user_pseudo_id, session ORDER BY t, i, page)
+    QUALIFY lag(page) OVER visit IS DISTINCT FROM page
+),
+steps AS (
+    SELECT user_pseudo_id, session, lag(page) OVER visit AS from_page, page AS to_page, t - lag(t) OVER visit AS micros
+    FROM opened WINDOW visit AS (PARTITION BY user_pseudo_id, session ORDER BY t, i, page)
+    UNION ALL
+    SELECT user_pseudo_id, session, arg_max(page, (t, i, page)), NULL, NULL FROM opened GROUP BY user_pseudo_id, session
+)
+SELECT from_page, to_page, count(*) AS n_steps, count(DISTINCT (user_pseudo_id, session)) AS n_visits,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share, median(micros) / 1e6 AS median_seconds
+FROM steps GROUP BY from_page, to_page"""

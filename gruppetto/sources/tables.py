@@ -26,6 +26,8 @@ TABLES = (
     "recrawled_pages",
     "saved_selections",
     "visit_events",
+    "past_startlists",
+    "group_entries",
 )
 
 
