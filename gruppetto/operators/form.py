@@ -14,15 +14,17 @@ results from year Y-3 on) and ``sprint`` (results from year Y-3 on of at least
   1 in (D-1y, D], 0.75 in (D-2y, D-1y], 0.5 in (D-3y, D-2y], else 0.
 
 D-n years is the same day n years earlier (29 February becomes the 28th).
-Nothing older than D-3y contributes, so the join of riders to their history
-is bounded to [D-3y, D]; the history is first reduced to one row per rider,
-date and segment flags, so a rider with a very long history costs a handful
-of rows per day rather than one per result.
+The sums come from running totals of each rider's points by day: a sum over a range of days is
+the total at its last day less the total before its first.  So an anchor costs the same
+few lookups however many results its rider has, and a result is read once
+however many races its rider starts in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gruppetto.functions import years_before
@@ -35,6 +37,9 @@ SPRINT_MAX_VERTICAL = 1500.0
 RECENT_DAYS = 60
 # Weight of a result by its age in whole years before the start date.
 AGE_WEIGHTS = [1.0, 0.75, 0.5]
+# Exact types, so that differences of running totals leave no remainder.
+POINTS = "decimal(18,6)"
+WEIGHT = "decimal(3,2)"
 
 
 def _sprint_ok(distance: Column, vertical: Column) -> Column:
@@ -55,19 +60,29 @@ def segment_flags(history: DataFrame) -> DataFrame:
 
 
 def daily_points(history: DataFrame) -> DataFrame:
-    """Points per rider, date and segment flags."""
-    return (segment_flags(history)
-            .groupBy("rider_id", "date", "gc_row", "sprint_row")
-            .agg(F.sum("pcs").alias("pcs"), F.sum("uci").alias("uci")))
-
-
-def _age_weight(date: Column, anchor: Column) -> Column:
-    expr = F.lit(0.0)
-    for n in reversed(range(len(AGE_WEIGHTS))):
-        lower = years_before(anchor, n + 1)
-        upper = years_before(anchor, n)
-        expr = F.when((date > lower) & (date <= upper), F.lit(AGE_WEIGHTS[n])).otherwise(expr)
-    return expr
+    """Points per rider and day: all UCI points (``uci``), all points (``pcs``) and those of the
+    ``gc`` and ``sprint`` segments, as exact decimals."""
+    pcs, uci = (F.col(c).cast(POINTS) for c in ("pcs", "uci"))
+    return segment_flags(history).groupBy("rider_id", F.col("date").alias("day")).agg(
+        F.sum(uci).alias("uci"), F.sum(pcs).alias("pcs"), F.sum(F.when(F.col("gc_row"), pcs)).alias("gc"),
+        F.sum(F.when(F.col("sprint_row"), pcs)).alias("sprint"))
+
+
+def _ranges(d: Column, y: Column) -> Iterator[tuple[str, str, Column, Column, float]]:
+    """Feature, kind of points, the day before the first, the last day and the weight of every sum."""
+    def before_year(year: Column) -> Column:
+        return F.make_date(year - 1, F.lit(12), F.lit(31))
+
+    season, season_end = before_year(y), F.least(d, before_year(y + 1))
+    last_year = F.date_sub(years_before(d, 1), 1)
+    yield "uci_points", "uci", season, season_end, 1.0
+    yield "pcs_points_season", "pcs", F.greatest(season, last_year), season_end, 1.0
+    yield "pcs_points_last_60d", "pcs", F.greatest(season, F.date_sub(d, RECENT_DAYS + 1)), season_end, 1.0
+    earliest = before_year(y - LOOKBACK_YEARS)
+    for segment in ("gc", "sprint"):
+        yield f"pcs_{segment}_points_season", segment, F.greatest(earliest, last_year), d, 1.0
+        for age, weight in enumerate(AGE_WEIGHTS):
+            yield f"pcs_{segment}_points", segment, F.greatest(earliest, years_before(d, age + 1)), years_before(d, age), weight
 
 
 def form_features(anchors: DataFrame, history: DataFrame) -> DataFrame:
@@ -78,33 +93,19 @@ def form_features(anchors: DataFrame, history: DataFrame) -> DataFrame:
     distance_km, vertical_m, pcs_points, uci_points.  Riders without any
     result in range get 0.
     """
-    days = daily_points(history).withColumnRenamed("rider_id", "_rider")
-    d = F.col("anchor_date")
-    y = F.col("event_year")
-    joined = anchors.join(
-        days,
-        (F.col("rider_id") == F.col("_rider"))
-        & (F.col("date") <= d) & (F.col("date") >= years_before(d, LOOKBACK_YEARS)),
-        "left").drop("_rider")
-    year = F.year("date")
-    season = year == y
-    gc = F.col("gc_row") & (year >= y - LOOKBACK_YEARS)
-    sprint = F.col("sprint_row") & (year >= y - LOOKBACK_YEARS)
-    last_year = F.col("date") >= years_before(d, 1)
-    recent = F.col("date") >= F.date_sub(d, RECENT_DAYS)
-    weight = _age_weight(F.col("date"), d)
-
-    def total(cond: Column, value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0.0))
-
-    return (joined.groupBy("event_id", "event_year", "rider_id")
-            .agg(total(season, F.col("uci")).alias("uci_points"),
-                 total(season & last_year, F.col("pcs")).alias("pcs_points_season"),
-                 total(season & recent, F.col("pcs")).alias("pcs_points_last_60d"),
-                 total(gc, F.col("pcs") * weight).alias("pcs_gc_points"),
-                 total(gc & last_year, F.col("pcs")).alias("pcs_gc_points_season"),
-                 total(sprint, F.col("pcs") * weight).alias("pcs_sprint_points"),
-                 total(sprint & last_year, F.col("pcs")).alias("pcs_sprint_points_season")))
+    race = ["event_id", "event_year", "rider_id"]
+    lookups = [F.struct(F.lit(feature).alias("feature"), F.lit(kind).alias("kind"), day.alias("day"),
+                        F.lit(factor).cast(WEIGHT).alias("factor"))
+               for feature, kind, before, last, weight in _ranges(F.col("anchor_date"), F.col("event_year"))
+               for day, factor in ((before, -weight), (F.greatest(before, last), weight))]
+    rows = anchors.select(*race, F.inline(F.array(*lookups))).unionByName(daily_points(history), allowMissingColumns=True)
+    # A day's points come before the lookups of that day.
+    so_far = Window.partitionBy("rider_id").orderBy("day", F.col("feature").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce(*[F.when(F.col("kind") == kind, F.sum(kind).over(so_far)) for kind in ("uci", "pcs", "gc", "sprint")])
+    found = rows.select(*race, "feature", (F.col("factor") * total).alias("part")).where("feature is not null")
+    return found.groupBy(*race).agg(*[
+        F.coalesce(F.sum(F.when(F.col("feature") == f, F.col("part"))).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 
 
 def startlist_anchors(startlist_rows: DataFrame) -> DataFrame:

@@ -41,16 +41,6 @@ def partition_path(root: str, keys: Sequence[str], values: Sequence) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _race_filter(races: Iterable[tuple], keys: Sequence[str]):
-    cond = F.lit(False)
-    for race in races:
-        one = F.lit(True)
-        for k, v in zip(keys, race):
-            one = one & (F.col(k) == F.lit(v))
-        cond = cond | one
-    return cond
-
-
 def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None,
                   fmt: str = "parquet", keys: Sequence[str] = RACE_KEY,
                   order_by: Sequence | None = None) -> None:
@@ -89,16 +79,17 @@ def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None
 def read_by_race(spark: SparkSession, root: str, schema: StructType, race: tuple,
                  fmt: str = "parquet", keys: Sequence[str] = RACE_KEY) -> DataFrame:
     """Rows of one race from a race-partitioned dataset; empty and typed when
-    the dataset or the race is missing.  The race filter prunes partitions."""
-    return read_stored(spark, root, schema, fmt).where(_race_filter([race], keys))
+    the dataset or the race is missing.  Only the race's own folder is listed and read."""
+    return read_stored(spark, root, schema, fmt, partition_path(root, keys, race))
 
 
-def read_stored(spark: SparkSession, root: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
-    """A partitioned dataset with the columns of ``schema``; empty if it was never written."""
+def read_stored(spark: SparkSession, root: str, schema: StructType | str, fmt: str = "parquet",
+                part: str | None = None) -> DataFrame:
+    """A partitioned dataset, or only its folder ``part``, with the columns of ``schema``; empty if it was never written."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     try:
-        df = spark.read.schema(schema).format(fmt).load(root)
+        df = spark.read.schema(schema).format(fmt).option("basePath", root).load(part or root)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
