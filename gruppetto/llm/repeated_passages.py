@@ -284,6 +284,16 @@ def merged_and_counted(places: DataFrame) -> tuple[DataFrame, DataFrame]:
             places.join(crowded, "prefix", "left_semi"))
 
 
+def _found_again(suffixes: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``suffixes`` that stand at one of ``places``.  Those of a passage that very many
+    documents share are found where they lie, so that no task gets them all."""
+    keys = ["prefix", "around"]
+    hot = broadcast_if_small(places.where(F.col("n") > MERGED_PLACES).select(keys))
+    rest = places.where(F.col("n") <= MERGED_PLACES).select(keys)
+    return suffixes.join(hot, keys, "left_semi").union(
+        suffixes.join(hot, keys, "left_anti").join(rest, keys, "left_semi"))
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """``(id, begin, end)``: stretches of ``texts (id, text)`` covered by repeated strings.
 
@@ -296,7 +306,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     # one of these places stands for the others when suffixes are compared.
     places = materialize(suffixes.groupBy("prefix", "around").agg(
         F.min(F.struct("id", "first", "last", "suffix")).alias("one"), F.count("*").alias("n")))
-    whole = suffixes.join(places.where("n > 1"), ["prefix", "around"], "left_semi").select(
+    whole = _found_again(suffixes, places.where("n > 1")).select(
         "id", F.col("first").cast("int").alias("begin"), (F.col("last") + LENGTH).cast("int").alias("end"))
     merged, counted = merged_and_counted(places)
     held = materialize(_by_text(merged))

@@ -51,7 +51,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
     lengths = sorted(row[0] for row in rules.select(F.length("path")).distinct().collect())
     signs = broadcast_if_small(materialize(rules.select(
         *_digests(F.concat("host", "path")), F.concat("host", "path").alias("rule"),
-        F.length("host").alias("host_length"), "verdict")))
+        F.length("host").alias("host_length"), "verdict").withColumnRenamed("digest", "rule_digest")))
 
     host, path = host_and_path(F.col(url_column))
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
@@ -62,9 +62,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
     expressions = (pages.select("host", "path").where("host <> ''").distinct()
                    .withColumn("suffix", F.explode(suffixes)).withColumn("length", F.explode(starts))
                    .select("host", "path", *_digests(F.concat("suffix", F.expr("left(path, length)")))))
-    found = (expressions.join(signs, ["prefix", "digest"])
-             .groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("n"), "host_length", "rule", "verdict"))
-                                          .alias("best")))
+    # Digests are compared while the best rule is chosen: in a filter, Spark would add them to the join's keys.
+    fitting = F.when(F.col("digest") == F.col("rule_digest"),
+                     F.struct(F.length("rule").alias("n"), "host_length", "rule", "verdict"))
+    found = expressions.join(signs, "prefix").groupBy("host", "path").agg(F.max(fitting).alias("best"))
     found = found.select(F.col("host").alias("_host"), F.col("path").alias("_path"), "best")
     return (pages.join(found, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")
             .select(*pages.columns, F.col("best.rule").alias("rule"),
