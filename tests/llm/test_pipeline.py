@@ -38,3 +38,13 @@ def test_each_stage_decides(spark, tmp_path):
     assert left[0] == [0, 1, 2, 3, 4, 5, 10, 13, 14]
     assert left[1] == [0, 1, 2, 3, 4, 5, 13, 14]
     assert left[2] == left[3] == left[4] == [0, 1, 2, 3, 4, 5, 14]
+
+
+def test_repeated_rows_leave_one_document(spark, tmp_path):
+    text = "Eight plain words stand here in a row, and then some more of them follow at the end."
+    rows = [(1, text), (1, text), (2, text), (3, None), (3, None), (4, "another text that is not like the first one at all"), (None, text)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4]
