@@ -29,9 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, once if its
+    row is repeated.  Documents without text are no duplicates of each other."""
     groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id <> group_id"))
+    kept = _without(docs, groups.where("doc_id <> group_id"))
+    repeated = broadcast_if_small(materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    return kept.join(repeated, "doc_id", "left_anti").union(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
