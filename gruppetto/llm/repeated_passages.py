@@ -362,6 +362,7 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
     found = repeated_stretches(texts.join(others, "id", "left_anti"))
     whole = copied.select("id", F.lit(0).alias("begin"), F.lit(None).cast("int").alias("end"))
     spans = materialize(found.union(whole).groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
-    return (texts.join(broadcast_if_small(spans), "id", "left")
+    # The spans grow with the corpus, so they are never sent to every executor.
+    return (texts.join(spans.hint("shuffle_hash"), "id", "left")
             .select(F.col("id").alias(id_column), _without(F.col("text"), F.col("spans")).alias("of"))
             .select(id_column, "of.*"))
