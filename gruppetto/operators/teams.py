@@ -9,7 +9,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gruppetto.operators.components import connected_components
@@ -47,44 +47,79 @@ def copied_teams(picks: DataFrame, min_share: float = 0.7) -> DataFrame:
     Two teams are alike if the riders in both are at least ``min_share`` of the riders in
     either.  Entrants without riders, and those alike to nobody, have no row.
 
-    Entrants with equal teams are taken together first, however many they are.  Different teams
-    are only compared if they have ``SHARED_RIDERS`` of their rarest riders in common: alike
-    teams share so many riders that some of them must be among the rarest of both.
+    Entrants with equal teams are taken together first, however many they are, then teams that
+    one rider tells apart.  Only teams that are not together by then are compared, and only if they
+    have ``SHARED_RIDERS`` of their rarest riders in common: alike teams share so many riders
+    that some of them must be among the rarest of both.
     """
-    riders = F.array_sort(F.collect_set("rider_id"))
-    entrants = materialize(picks.where("rider_id is not null").groupBy(*RACE, "id").agg(riders.alias("riders")))
-    teams = materialize(entrants.groupBy(*RACE, "riders").agg(F.min("id").alias("team")))
-    node = F.struct(*RACE, F.col("team").alias("id"))
-    groups = connected_components(_alike(teams, Fraction(str(min_share)))).select("node", F.col("component.id").alias("joined"))
-    members = materialize(entrants.join(teams, [*RACE, "riders"]).withColumn("node", node).join(groups, "node", "left").select(
-        *RACE, "id", F.coalesce("joined", "team").alias("group_id")))
-    sizes = members.groupBy(*RACE, "group_id").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    return members.join(sizes, [*RACE, "group_id"]).select(*RACE, "id", "group_id", "n_members")
-
-
-def _alike(teams: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs ``(a, b)`` of different teams of a race that are alike."""
+    share = Fraction(str(min_share))
+    picked = picks.where("rider_id is not null").select(*RACE, "id", "rider_id")
+    rarest_first = F.row_number().over(Window.partitionBy(*RACE).orderBy("n", "rider_id"))
+    numbers = materialize(picked.groupBy(*RACE, "rider_id").agg(F.count("*").alias("n")).select(
+        *RACE, "rider_id", rarest_first.alias("rider")))
+    entrants = materialize(picked.join(numbers, [*RACE, "rider_id"]).groupBy(*RACE, "id").agg(
+        F.array_sort(F.collect_set("rider")).alias("riders")))
+    teams = materialize(entrants.select(*RACE, "riders").distinct().withColumn("team", F.monotonically_increasing_id()))
+    close = connected_components(_one_apart(teams, share))
+    groups = connected_components(close.toDF("a", "b").union(_alike(teams, close, share)))
+    members = materialize(entrants.join(teams, [*RACE, "riders"]).join(groups.withColumnRenamed("node", "team"), "team", "left").select(
+        *RACE, "id", F.coalesce("component", "team").alias("group")))
+    sizes = members.groupBy("group").agg(F.min("id").alias("group_id"), F.count("*").alias("n_members")).where("n_members > 1")
+    return members.join(sizes, "group").select(*RACE, "id", "group_id", "n_members")
+
+
+def _one_apart(teams: DataFrame, share: Fraction) -> DataFrame:
+    """Links ``(a, b)`` that join all teams with the same riders but for one, where that makes them alike.
+
+    Each team is linked with one other for each of its riders, however many there are.
+    """
+    without_one = F.transform("riders", lambda r: F.array_remove("riders", r))
+    rest = teams.select(*RACE, "team", F.explode(F.concat(F.array("riders"), without_one)).alias("rest")).where(
+        F.size("rest") * (share.denominator - share.numerator) >= 2 * share.numerator)
+    keys = rest.select("team", F.xxhash64(*RACE, "rest").alias("key"))
+    least = F.min("team").over(Window.partitionBy("key"))
+    return _checked(keys.select(F.col("team").alias("a"), least.alias("b")).where("a <> b"), teams, share)
+
+
+def _alike(teams: DataFrame, close: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs ``(a, b)`` of alike teams of a race that are not in the same group of ``close``."""
     # Different teams have a rider outside both, so n shared ones are at most n / (n + 1) of all.
     common = SHARED_RIDERS if share == 1 else max(1, min(SHARED_RIDERS, ceil(share / (1 - share))))
-    picked = teams.select(*RACE, "team", F.explode("riders").alias("rider_id"))
-    counts = picked.groupBy(*RACE, "rider_id").agg(F.count("*").alias("n"))
-    by_rarity = F.transform(F.array_sort(F.collect_list(F.struct("n", "rider_id"))), lambda r: r["rider_id"])
-    ordered = picked.join(counts, [*RACE, "rider_id"]).groupBy(*RACE, "team").agg(by_rarity.alias("riders"))
-    size = F.size("riders")
-    least_shared = F.ceil(size * share.numerator / share.denominator).cast("int")
-    keys = ordered.select(*RACE, "team", "riders", F.slice("riders", F.lit(1), size - least_shared + common).alias("rest"),
-                          F.array().cast("array<string>").alias("key"))
-    for _ in range(common):  # every choice of ``common`` riders, in order
-        keys = keys.select(*RACE, "team", "riders", "rest", "key", F.posexplode("rest").alias("at", "rider_id")).select(
-            *RACE, "team", "riders", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-            F.concat("key", F.array("rider_id")).alias("key"))
-    keys = keys.select(*RACE, F.xxhash64("key").alias("key"), "team", "riders")
-    other = keys.withColumnsRenamed({"team": "other", "riders": "other_riders"})
-    both = F.size(F.array_intersect("riders", "other_riders"))
-    either = F.size("riders") + F.size("other_riders") - both
-    return keys.join(other, [*RACE, "key"]).where(
-        (F.col("team") < F.col("other")) & (both * share.denominator >= either * share.numerator)).select(
-        F.struct(*RACE, F.col("team").alias("id")).alias("a"), F.struct(*RACE, F.col("other").alias("id")).alias("b")).distinct()
+    p, q = share.numerator, share.denominator
+    # Each bit tells whether an odd number of riders has it, so teams differ in at least as many riders as bits.
+    bits = F.expr("aggregate(riders, 0L, (bits, rider) -> bits ^ shiftleft(1L, rider % 64))")
+    known = materialize(teams.join(close.withColumnRenamed("node", "team"), "team", "left").select(
+        *RACE, "riders", "team", F.coalesce("component", "team").alias("group"), F.size("riders").alias("size"), bits.alias("bits")))
+
+    def keys(least_shared: Column) -> DataFrame:
+        """Every choice of ``common`` riders from the rarest, for teams that share ``least_shared`` with one alike."""
+        first = F.slice("riders", F.lit(1), F.col("size") - least_shared.cast("int") + common)
+        found = known.select(*RACE, "team", "group", "size", "bits", first.alias("rest"), F.array().cast("array<int>").alias("key"))
+        for _ in range(common):
+            found = found.select(*RACE, "team", "group", "size", "bits", "rest", "key", F.posexplode("rest").alias("at", "rider")).select(
+                *RACE, "team", "group", "size", "bits", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+                F.concat("key", F.array("rider")).alias("key"))
+        return found.select(F.xxhash64(*RACE, "key").alias("key"), "team", "group", "size", "bits")
+
+    larger = keys(F.ceil(F.col("size") * p / q)).alias("a")
+    smaller = keys(F.ceil(F.col("size") * 2 * p / (p + q))).alias("b")
+    sizes = F.col("a.size") + F.col("b.size")
+    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    pairs = larger.join(smaller, "key").where(
+        (F.col("a.group") != F.col("b.group")) & (F.col("a.size") >= F.col("b.size"))
+        & ((F.col("a.size") > F.col("b.size")) | (F.col("a.team") < F.col("b.team")))
+        & (differ * (p + q) <= sizes * (q - p)))
+    return _checked(pairs.select(F.col("a.team").alias("a"), F.col("b.team").alias("b")), teams, share)
+
+
+def _checked(pairs: DataFrame, teams: DataFrame, share: Fraction) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose teams are of one race and alike, each once."""
+    one, other = (teams.select(F.col("team").alias(end), F.struct(*RACE).alias(f"{end}_race"), F.col("riders").alias(f"{end}_riders"))
+                  for end in ("a", "b"))
+    both = F.size(F.array_intersect("a_riders", "b_riders"))
+    either = F.size("a_riders") + F.size("b_riders") - both
+    return pairs.distinct().join(one, "a").join(other, "b").where(
+        (F.col("a_race") == F.col("b_race")) & (both * share.denominator >= either * share.numerator)).select("a", "b")
 
 
 def best_teams(riders: DataFrame, team_size: int = 12, budget: int = 10) -> DataFrame:
