@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VarianceThresholdSelector, VectorAssembler
@@ -17,6 +18,8 @@ from gruppetto.session import materialize
 REGULARIZATION = 0.001
 #: Digits to which expected points are told apart; sums in another order differ less.
 DIGITS = 6
+#: Riders whose races one task compares; every feature sorts them once more.
+TASK_RIDERS = 50_000
 
 
 def _standing(feature: str) -> list[Column]:
@@ -33,7 +36,9 @@ def _standing(feature: str) -> list[Column]:
 def _compared(riders: DataFrame, *others: str) -> DataFrame:
     """``riders`` with their features compared within each race, as one vector ``features``."""
     inputs = [column for feature in FEATURES for column in _standing(feature)]
-    compared = riders.select(*GROUP, *others, *inputs)
+    riders = materialize(riders)
+    tasks = max(riders.sparkSession.sparkContext.defaultParallelism, ceil(riders.count() / TASK_RIDERS))
+    compared = riders.repartition(tasks, *GROUP).select(*GROUP, *others, *inputs)
     names = [c for c in compared.columns if c not in (*GROUP, *others)]
     return VectorAssembler(inputCols=names, outputCol="features").transform(compared).select(*GROUP, *others, "features")
 
