@@ -41,9 +41,15 @@ def partition_path(root: str, keys: Sequence[str], values: Sequence) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def gathered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of the same ``keys`` in few tasks: a small group is written as one file instead of one from
+    every task, and a very large one is still shared out over several tasks."""
+    return df.hint("rebalance", *[F.col(k) for k in keys])
+
+
 def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None,
                   fmt: str = "parquet", keys: Sequence[str] = RACE_KEY,
-                  order_by: Sequence | None = None) -> None:
+                  order_by: Sequence | None = None, computed: bool = False) -> None:
     """Write ``df`` below ``root`` partitioned by race, replacing only the races
     processed.
 
@@ -53,7 +59,8 @@ def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None
     ``order_by`` sorts the rows of each race (stages by number, rankings by
     stage and place) for exports read in order: rows are range-partitioned on
     race and sort key, so a very large race is cut into several sorted part
-    files in order rather than written by one task.
+    files in order rather than written by one task.  ``computed`` rows, such as those
+    of ``materialize``, are read from elsewhere and not stored once more before they are written.
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -61,9 +68,10 @@ def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None
         races = {tuple(r) for r in races}
         kinds = StructType([df.schema[k] for k in keys])
         wanted = spark.createDataFrame(sorted(races, key=str), kinds)
-        # Stored before anything is replaced: a job that fails leaves the old rows.
-        df = materialize(df.join(wanted, keys, "left_semi").select(df.columns))
-    ordered = df
+        df = df.join(wanted, keys, "left_semi").select(df.columns)
+        if not computed:  # stored before anything is replaced: a job that fails leaves the old rows
+            df = materialize(df)
+    ordered = gathered(df, keys)
     if order_by:
         ordered = (df.repartitionByRange(*keys, *order_by)
                    .sortWithinPartitions(*keys, *order_by))
