@@ -120,10 +120,10 @@ def write_changed(df: DataFrame, root: str, keys: Sequence[str] = RACE_KEY, comp
         return rows.select(*keys, *compare).distinct().groupBy(*keys).agg(F.count("*").alias("_n"), *marks)
 
     same = digests(df).join(digests(read_stored(df.sparkSession, root, df.schema)), [*keys, "_n", "_mark1", "_mark2"], "left_semi")
-    changed = materialize(df.join(same.select(*keys), keys, "left_anti").select(df.columns))
+    changed = df.join(materialize(same.select(*keys)), keys, "left_anti").select(df.columns)
     n = changed.select(*keys).distinct().count()
     if n:
-        (changed.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(changed, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).parquet(root))
     return n
 
