@@ -69,24 +69,34 @@ def param_number(value: Column) -> Column:
             .otherwise(F.coalesce(value["int_value"].cast("double"), value["double_value"])))
 
 
-def flatten_events(events: DataFrame, names: list[str] | None = None) -> DataFrame:
+def flatten_events(events: DataFrame, names: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
     """One row per parameter of the chosen events (page views and engagement by
-    default), device and place fields as columns, ``key`` and text ``value``."""
+    default), device and place fields as columns, ``key`` and text ``value``.
+
+    With ``keys``, only their parameters; an event that has others only keeps its first one, so
+    that no event with parameters is lost."""
+    params = F.col("event_params")
+    if keys is not None:
+        chosen = F.filter(params, lambda p: p["key"].isin(*keys))
+        params = F.when(F.size(chosen) > 0, chosen).otherwise(F.slice(params, 1, 1))
     names = ENGAGEMENT_EVENTS if names is None else names
     kept = with_event_time(events.where(F.col("event_name").isin(*names)))
     return kept.select(
         *EVENT_COLUMNS,
         *[F.col("device")[f].alias(f) for f in DEVICE_FIELDS],
         *[F.col("geo")[f].alias(f) for f in GEO_FIELDS],
-        F.inline("event_params"),
+        F.inline(params),
     ).select(*WIDE_COLUMNS, "key", param_text(F.col("value")).alias("value"))
 
 
 def pivot_params(flat: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per distinct event, one column per chosen key holding the
-    greatest value text of that key, null when absent."""
+    greatest value text of that key, null when absent.
+
+    Spark sorts the rows to find the greatest texts.  They are dealt out by event before that, so
+    that a task sorts its share of the shuffle and not all rows of the files that it reads."""
     keys = DEFAULT_PIVOT_KEYS if keys is None else keys
-    return flat.groupBy(*WIDE_COLUMNS).agg(
+    return flat.repartition(*WIDE_COLUMNS).groupBy(*WIDE_COLUMNS).agg(
         *[F.max(F.when(F.col("key") == F.lit(k), F.col("value"))).alias(k) for k in keys])
 
 

@@ -33,7 +33,7 @@ def flatten_site_events(spark: SparkSession, root: str) -> DataFrame:
 
 def pivot_event_params(spark: SparkSession, root: str) -> DataFrame:
     """One row per event with page_location and engagement_time_msec columns."""
-    return usage.pivot_params(usage.flatten_events(_events(spark, root)))
+    return usage.pivot_params(usage.flatten_events(_events(spark, root), keys=usage.DEFAULT_PIVOT_KEYS))
 
 
 def event_engagement(spark: SparkSession, root: str) -> DataFrame:
