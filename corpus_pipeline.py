@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gruppetto.llm import byte_pairs, decontamination, languages, near_duplicates, secrets
 from gruppetto.llm.tables import broadcast_if_small
-from gruppetto.session import materialize
+from gruppetto.session import materialize, small_batches
 from gruppetto.sources.tables import read_table
 
 #: Share of its letters that a document's main language must have.
@@ -54,7 +54,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     whether they decode to the very text."""
     known = byte_pairs.read_vocabulary()
     encoded = docs.select("doc_id", "lang", "source", byte_pairs.encode_and_check(F.col("text"), known).alias("of"))
-    return encoded.select("doc_id", "lang", "source", "of.*").select(
+    with small_batches(spark):
+        stored = materialize(encoded.select("doc_id", "lang", "source", "of.*"))
+    return stored.select(
         "doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), "decodes")
 
 
