@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = languages.learn_languages(docs)
     found = docs.withColumn("_language", languages.language_of(F.col("text"), model))
     known = found.where((F.col("_language.lang") != languages.UNKNOWN) & (F.col("_language.score") >= LEAST_SHARE))
-    return known.withColumn("lang", F.coalesce("lang", "_language.lang")).drop("_language")
+    with small_batches(spark):
+        return materialize(known.withColumn("lang", F.coalesce("lang", "_language.lang")).drop("_language"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
