leaderboard_from_pages: rank entrants with fewer moves of their rows

Symptom: refreshing the ranking from pages shuffled 418 MB for 0.018 GB of tables, most of it the same grid of entrants and stages again and again.
Evidence: the grid moved to meet the stage totals, again for the running totals, again (twice) to learn how large each stage's field is, and again to be compared with a stored ranking that did not exist yet.
Fix: totals and grid are dealt out by entrant once; only sizes of fields above a million rows are looked up, by broadcast (at most one row per million); a table never written is empty by its plan, so comparing with it costs nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1799 -> 1524 s, shuffle 5.00 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.01 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 438 -> 470 MB; at 6 GB of input CPU 6477 -> 5761 s, shuffle 30.95 -> 21.48 GB, spill 0.37 -> 0.10 GB, read 7.15 -> 6.55 GB, longest task 175 -> 167 s, peak JVM execution memory of a task 1309 -> 973 MB; with hot keys, at 1 GB of input CPU 2256 -> 1639 s, shuffle 5.02 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.01 GB, longest task 84 -> 39 s, peak JVM execution memory of a task 438 -> 470 MB.

@@ -44,10 +44,14 @@ def places_by_score(df: DataFrame, group_cols: list[str], score: str, id_col: st
     """
     stats = df.groupBy(*group_cols).agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"),
                                         F.count(F.lit(1)).alias("_rows"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows)))
+    # Only groups above target_rows are cut.  There is at most one of them for every target_rows
+    # rows, so they can be broadcast at any size and the rows need not move to meet them.
+    large = F.broadcast(stats.where(F.col("_rows") > target_rows))
+    buckets = F.ceil(F.col("_rows") / F.lit(target_rows))
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets))
-    cells = (df.join(stats, group_cols, "inner")
-             .withColumn("_bucket", F.floor((F.col(id_col) - F.col("_lo")) / width).cast("long"))
+    bucket = F.floor((F.col(id_col) - F.col("_lo")) / width).cast("long")
+    cells = (df.join(large, group_cols, "left")
+             .withColumn("_bucket", F.coalesce(bucket, F.when(F.col(id_col).isNotNull(), F.lit(0))))
              .drop("_lo", "_hi", "_rows"))
     cell_keys = [*group_cols, score, "_bucket"]
     histogram = cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -163,9 +163,13 @@ def entrant_leaderboard(picks: DataFrame, ledger: DataFrame, calendar: DataFrame
         *RACE, "stage_id", "id", "stage_points")
     stages = ridden_stages(picks, ledger, calendar)
     entrants = picks.select(*RACE, "id", "voornaam", "achternaam").distinct()
-    grid = (entrants.join(stages, RACE, "inner")
-            .join(totals, RACE + ["stage_id", "id"], "left")
-            .withColumn("stage_points", F.coalesce(F.col("stage_points"), F.lit(0)).cast("long")))
+    # The totals are put under the grid as rows without a stage number and dealt out with it by
+    # entrant, so that stage points and running totals both come from one shuffle.
+    earned = F.sum("stage_points").over(Window.partitionBy(*RACE, "id", "stage_id"))
+    grid = (entrants.join(stages, RACE, "inner").unionByName(totals, allowMissingColumns=True)
+            .repartition(*RACE, "id")
+            .withColumn("stage_points", F.coalesce(earned, F.lit(0)).cast("long"))
+            .where(F.col("stage").isNotNull()))
     running = Window.partitionBy(*RACE, "id").orderBy("stage").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     grid = grid.withColumn("cumulative_points", F.sum("stage_points").over(running).cast("long"))

@@ -101,7 +101,8 @@ def read_stored(spark: SparkSession, root: str, schema: StructType | str, fmt: s
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        # Spark doesn't look into the rows of a new frame; with no rows by its plan, joins with it cost nothing.
+        return spark.createDataFrame([], schema).limit(0)
     return df.select(*schema.fieldNames())
 
 
