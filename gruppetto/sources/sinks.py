@@ -47,6 +47,12 @@ def gathered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(k) for k in keys])
 
 
+def _of_races(df: DataFrame, races: set[tuple], keys: list[str]) -> DataFrame:
+    kinds = StructType([df.schema[k] for k in keys])
+    wanted = df.sparkSession.createDataFrame(sorted(races, key=str), kinds)
+    return df.join(wanted, keys, "left_semi").select(df.columns)
+
+
 def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None,
                   fmt: str = "parquet", keys: Sequence[str] = RACE_KEY,
                   order_by: Sequence | None = None, computed: bool = False) -> None:
@@ -66,11 +72,12 @@ def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None
     spark = df.sparkSession
     if races is not None:
         races = {tuple(r) for r in races}
-        kinds = StructType([df.schema[k] for k in keys])
-        wanted = spark.createDataFrame(sorted(races, key=str), kinds)
-        df = df.join(wanted, keys, "left_semi").select(df.columns)
         if not computed:  # stored before anything is replaced: a job that fails leaves the old rows
-            df = materialize(df)
+            df = materialize(_of_races(df, races, keys))
+        found = {tuple(r) for r in df.select(*keys).distinct().collect()}
+        written = {race for race in found if race in races and None not in race}
+        if written != found:  # mostly there are no other rows, and leaving them out would move all rows once more
+            df = _of_races(df, races, keys)
     ordered = gathered(df, keys)
     if order_by:
         ordered = (df.repartitionByRange(*keys, *order_by)
@@ -79,7 +86,7 @@ def write_by_race(df: DataFrame, root: str, races: Iterable[tuple] | None = None
      .partitionBy(*keys).format(fmt).save(root))
     if races is not None:
         data_schema = StructType([f for f in df.schema.fields if f.name not in keys])
-        for race in races - {tuple(r) for r in df.select(*keys).distinct().collect()}:
+        for race in races - written:
             (spark.createDataFrame([], data_schema).write.mode("overwrite").format(fmt)
              .save(partition_path(root, keys, race)))
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from gruppetto.operators import scoring
 from gruppetto.operators.ranking import places_by_score
 from gruppetto.sources import sinks
@@ -59,3 +61,21 @@ def test_comparing_with_a_table_never_written_costs_no_join(spark, scratch_dir):
     assert stored.collect() == [] and stored.schema == rows.schema
     same = rows.join(stored, ["event_id", "event_year"], "left_semi")
     assert same._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
+
+
+def test_computed_rows_of_the_races_written_are_not_filtered(spark, scratch_dir, monkeypatch):
+    def board(*races):
+        return spark.createDataFrame([(race, 2026, "s1", 1, 1, points) for race, points in races], BOARD)
+
+    def stored():
+        return sorted((r.event_id or "", r.points) for r in sinks.read_stored(spark, out, BOARD).collect())
+
+    out = os.path.join(scratch_dir, "ranking")
+    races = [(race, 2026) for race in "abc"]
+    sinks.write_by_race(board(("a", 1), ("b", 1), ("c", 1)), out, races, computed=True)
+    # Rows of other races and without a race are left out; a processed race without rows is cleared.
+    sinks.write_by_race(board(("a", 2), ("d", 2), (None, 2)), out, races[:2], computed=True)
+    assert stored() == [("a", 2), ("c", 1)]
+    monkeypatch.setattr(sinks, "_of_races", lambda *_: pytest.fail("all rows are of the races written"))
+    sinks.write_by_race(board(("a", 3), ("c", 3)), out, races, computed=True)
+    assert stored() == [("a", 3), ("c", 3)]
