@@ -30,9 +30,11 @@ def replace_partitions(merged: DataFrame, root: str, partition_cols: Sequence[st
     """Write ``merged`` over the partitions it covers, leaving the others.
 
     ``merged`` usually reads the very partitions it replaces, so it is first
-    materialised with ``checkpoint()`` in the shared checkpoint folder.
+    materialised with ``checkpoint()`` in the shared checkpoint folder.  Rows of
+    a partition are gathered before they are written: otherwise every task leaves
+    a small file in every partition, which costs more than the rows themselves.
     """
     checkpoint_dir(merged.sparkSession)
     stable = merged.checkpoint(eager=True)
-    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (stable.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(root))

@@ -5,6 +5,8 @@ All races, entrants and results below are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 
 import pytest
@@ -12,6 +14,7 @@ import pytest
 from gruppetto.operators import scoring
 from gruppetto.operators.ranking import places_by_score
 from gruppetto.sources import sinks
+from gruppetto.streaming.merge import replace_partitions
 
 BOARD = "event_id string, event_year int, stage_id string, stage int, id bigint, points bigint"
 
@@ -79,3 +82,17 @@ def test_computed_rows_of_the_races_written_are_not_filtered(spark, scratch_dir,
     monkeypatch.setattr(sinks, "_of_races", lambda *_: pytest.fail("all rows are of the races written"))
     sinks.write_by_race(board(("a", 3), ("c", 3)), out, races, computed=True)
     assert stored() == [("a", 3), ("c", 3)]
+
+
+def test_stream_merge_writes_a_day_from_one_task(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "counts")
+    days = [dt.date(2026, 7, 1), dt.date(2026, 7, 2), None]
+    counts = spark.createDataFrame([(f"/{n}", n, days[n % 3]) for n in range(60)], "page string, user_count bigint, date date")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the batches of a stream
+    try:
+        replace_partitions(counts.repartition(6), out, ["date"])
+        replace_partitions(counts.where("date = '2026-07-02'").repartition(6), out, ["date"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(glob.glob(f"{out}/date=*/*.parquet")) == 3
+    assert sorted(map(tuple, spark.read.schema(counts.schema).parquet(out).collect()), key=str) == sorted(map(tuple, counts.collect()), key=str)
